@@ -1,0 +1,15 @@
+"""Join helpers that broadcast a side only when its size has a known, checked bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Per-file tables (one row per landing file) are broadcast up to this many rows; beyond it the
+# join stays a shuffle join and adaptive execution splits any hot key.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_within(small: DataFrame, row_bound: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark `small` for broadcast when `row_bound`, a proven upper bound on its rows, is within `limit`."""
+    return F.broadcast(small) if row_bound <= limit else small
