@@ -16,8 +16,6 @@ from hearth.plans.workspace import run_folder
 from hearth.schema import DATA_COLUMNS, MEASURE_COLUMNS, SOURCE_NUMERIC_COLUMNS
 from hearth.sources.tables import Tables
 
-POSITIVE = F.col("HeartDisease") == "1"
-
 # Size of the HyperLogLog sketch (2^16 buckets): relative standard error about 0.4%, so a 2%
 # error bound is five standard errors. The sketch is one compact binary value per task.
 DISTINCT_LG_K = 16
@@ -27,7 +25,8 @@ QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
 
 
 def _positive_count() -> F.Column:
-    return F.sum(POSITIVE.cast("long")).alias("positive")
+    """Rows whose HeartDisease text is exactly `1`."""
+    return F.sum((F.col("HeartDisease") == "1").cast("long")).alias("positive")
 
 
 def heart_disease_rate_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:

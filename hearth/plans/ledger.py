@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions.parsing import seconds_between
-from hearth.schema import INBOX_FOLDER, PROCESSED_FOLDER
+from hearth.schema import DATA_COLUMNS, INBOX_FOLDER, PROCESSED_FOLDER
 from hearth.sources import inbox
 from hearth.sources.tables import Tables
 
@@ -142,3 +142,14 @@ def published_rows_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("batches"), F.sum("_n").cast("long").alias("rows")
     )
 
+
+
+def cross_batch_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published profiles (the twelve values, text compared exactly) found in two or more batches."""
+    published = Tables(spark, tables_dir).published_rows
+    per_batch = published.groupBy(*DATA_COLUMNS, "batch_id").agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        per_batch.groupBy(*DATA_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("batches"), F.sum("_n").cast("long").alias("rows"))
+        .where(F.col("batches") >= 2)
+    )

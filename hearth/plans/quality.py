@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearth.functions.joins import broadcast_within
 from hearth.operators import quality
+from hearth.operators.ordinal import positions
 from hearth.plans.cleaning import Inbox
 from hearth.plans.workspace import run_folder
 from hearth.sources import inbox
@@ -101,3 +102,26 @@ def file_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("path", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files whose content equals that of a file that arrived earlier, with the earliest such file.
+
+    Content is compared by line count and two independent 64-bit fingerprints of (position, text)
+    per line, combined with XOR, so no file is ever gathered in one place.
+    """
+    box = Inbox(spark, tables_dir)
+    ranked = positions(box.lines.select("path", "line_no", "line"), "path", "line_no")
+    prints = ranked.groupBy("path").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.bit_xor(F.xxhash64(F.col("pos"), F.col("line"))).alias("_h1"),
+        F.bit_xor(F.xxhash64(F.col("line"), F.lit("|"), F.col("pos"))).alias("_h2"),
+    )
+    with_time = prints.join(box.files.select("path", "arrived_at"), "path")
+    content = ["_lines", "_h1", "_h2"]
+    first = with_time.groupBy(*content).agg(F.min(F.struct("arrived_at", "path")).alias("_first"))
+    return (
+        with_time.join(first, content)
+        .where(F.col("path") != F.col("_first.path"))
+        .select("path", F.col("_first.path").alias("original_path"))
+    )
