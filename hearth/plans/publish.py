@@ -441,3 +441,25 @@ def drain_inbox_one_per_run(spark: SparkSession, tables_dir: str, store_root: st
     return runs.join(written, "run_no", "left").select(
         "run_no", "path", "batch_id", F.coalesce("_n", F.lit(0)).cast("long").alias("rows_out")
     )
+
+
+def scan_pending_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending batch files that yield at least one parsed row, with their name and row count."""
+    cand = candidates(Inbox(spark, tables_dir))
+    return cand.select("path", inbox.name_of(F.col("path")).alias("file_name"), F.col("data_rows").cast("long"))
+
+
+def parquet_sink_batch(
+    spark: SparkSession, tables_dir: str, out_root: str | None = None, run_label: str = DEFAULT_RUN
+) -> DataFrame:
+    """The batch the one-file-per-run job would take, cleaned and written to a new folder named
+    with the run label (an existing folder fails the write), read back."""
+    box = Inbox(spark, tables_dir)
+    first = candidates(box).agg(F.min("path")).first()[0]
+    if first is None:
+        log.info("no batch file with data is available")
+        return spark.createDataFrame([], PUBLISHED_SCHEMA)
+    chosen = spark.createDataFrame([(first,)], "path string")
+    target = f"{(out_root or run_folder(spark, 'parquets')).rstrip('/')}/heart_data{run_label}"
+    write_new_folder(labelled(box.cleaned(chosen), run_label), target)
+    return spark.read.schema(PUBLISHED_SCHEMA).parquet(target).select(*PUBLISHED_COLUMNS)
