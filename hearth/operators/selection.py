@@ -2,7 +2,7 @@
 
 A row's place in an order is (v, key): a 64-bit sort value and a unique tie-break key. To find
 the element at rank r of a group, rows are counted per bucket of the value range (one partial
-aggregation, a few thousand rows reach the driver), the bucket holding rank r becomes the next
+aggregation, a few thousand rows reach the Spark driver), the bucket holding rank r becomes the next
 range, and once a range holds few rows they are ranked with a window over that range alone.
 Hashed values need one narrowing pass; arbitrary keys need a few. No task ever sorts a whole
 group, so a group holding a third of all rows costs the same as any other.

@@ -75,12 +75,21 @@ def null_rate_by_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.null_rates(Inbox(spark, tables_dir).typed())
 
 
-def file_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def file_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Files directly in the inbox folder that cannot be ingested, with the first reason that applies.
 
     Reasons in order: not_csv, empty (no lines), no_rows (no parsed row), bad_header (the first
-    line has the declared names in another order, or is not a header at all).
+    line has the declared names in another order, or is not a header at all). The list is written
+    as a quarantine table, which later runs can anti-join instead of rechecking these files.
     """
+    marks = quarantine_reasons(spark, tables_dir)
+    out = out_dir or run_folder(spark, "file-quarantine")
+    marks.write.mode("errorifexists").parquet(out)
+    return spark.read.schema("path string, reason string").parquet(out)
+
+
+def quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reason each file directly in the inbox folder cannot be ingested (other files absent)."""
     box = Inbox(spark, tables_dir)
     listed = inbox.classify(box.files).where(F.col("folder") == inbox.INBOX_FOLDER)
     csv = listed.where(F.col("is_batch_name"))
