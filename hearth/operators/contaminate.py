@@ -31,18 +31,24 @@ def pick_hash(seed: int, step: str, column: str) -> Column:
     return F.xxhash64(F.lit(seed), F.lit(step), F.lit(column), F.col(KEY))
 
 
-def pick_thresholds(df: DataFrame, seed: int, picks: Sequence[tuple[str, str, int]]) -> dict[tuple[str, str], tuple[int, int] | None]:
-    """For each (step, column, k): the (hash, key) bound below which exactly k rows are picked."""
+def pick_thresholds(
+    df: DataFrame, seed: int, picks: Sequence[tuple[str, str, int]], n: int | None = None
+) -> dict[tuple[str, str], tuple[int, int] | None]:
+    """For each (step, column, k): the (hash, key) bound below which exactly k rows are picked.
+
+    `n`, the table's row count, lets the selection skip its bounds pass.
+    """
     wanted = [(step, col, k) for step, col, k in picks if k > 0]
     out: dict[tuple[str, str], tuple[int, int] | None] = {(s, c): None for s, c, _ in picks}
     if not wanted:
         return out
-    groups = F.array(*[F.struct(F.lit(f"{s}|{c}").alias("g"), pick_hash(seed, s, c).alias("v")) for s, c, _ in wanted])
+    groups = F.array(*[F.struct(F.lit(i).alias("g"), pick_hash(seed, s, c).alias("v")) for i, (s, c, _) in enumerate(wanted)])
     long = df.select(F.col(KEY).alias("key"), F.inline(groups))
-    ranks = {f"{s}|{c}": [k - 1] for s, c, k in wanted}
-    found = rank_values(long, ranks)
-    for s, c, k in wanted:
-        out[(s, c)] = found[(f"{s}|{c}", k - 1)]
+    ranks = {i: [k - 1] for i, (_, _, k) in enumerate(wanted)}
+    sizes = {g: n for g in ranks} if n is not None else None
+    found = rank_values(long, ranks, sizes=sizes)
+    for i, (s, c, k) in enumerate(wanted):
+        out[(s, c)] = found[(i, k - 1)]
     return out
 
 
@@ -66,7 +72,7 @@ def inject_nulls(df: DataFrame, seed: int, n: int | None = None, columns: Sequen
     """In each column, floor(0.001 n) distinct rows picked by seed become null."""
     n = df.count() if n is None else n
     k = null_count(n)
-    bounds = pick_thresholds(df, seed, [("null", c, k) for c in columns])
+    bounds = pick_thresholds(df, seed, [("null", c, k) for c in columns], n)
     return df.select(
         *[
             F.when(picked(seed, "null", c, bounds[("null", c)]), F.lit(None).cast(df.schema[c].dataType)).otherwise(F.col(c)).alias(c)
@@ -87,7 +93,7 @@ def inject_outliers(df: DataFrame, seed: int, n: int | None = None, numeric: Seq
     """
     n = df.count() if n is None else n
     k = outlier_count(n)
-    bounds = pick_thresholds(df, seed, [("times100", c, k) for c in numeric])
+    bounds = pick_thresholds(df, seed, [("times100", c, k) for c in numeric], n)
     out = []
     for c in df.columns:
         if c in numeric:
@@ -127,7 +133,7 @@ def contaminate_cells(df: DataFrame, seed: int, n: int | None = None) -> DataFra
     picks = [("null", c, k_null) for c in DATA_COLUMNS]
     picks += [("times100", c, k_out) for c in SOURCE_NUMERIC_COLUMNS]
     picks += [("token", c, 1 if n > 0 else 0) for c in SOURCE_NUMERIC_COLUMNS]
-    bounds = pick_thresholds(df, seed, picks)
+    bounds = pick_thresholds(df, seed, picks, n)
     cols = [F.col(KEY)]
     for c in DATA_COLUMNS:
         dtype = df.schema[c].dataType
@@ -197,7 +203,7 @@ def sample_bounds(df_with_batch: DataFrame, seed: int, n: int, batches: int = BA
     long = df_with_batch.select(
         F.col("batch_no").alias("g"), pick_hash(seed, "sample", "row").alias("v"), F.col(KEY).alias("key")
     )
-    found = rank_values(long, wanted) if wanted else {}
+    found = rank_values(long, wanted, sizes={b: sizes[b] for b in wanted}) if wanted else {}
     return {b: found.get((b, ks[b] - 1)) for b in sizes}
 
 

@@ -53,10 +53,14 @@ class Store:
         self.ledger_path = f"{self.root}/ledger"
 
     @classmethod
-    def seeded(cls, spark: SparkSession, published: DataFrame, ledger: DataFrame, root: str | None = None) -> "Store":
-        """A new store whose published table and ledger start as the given tables."""
+    def seeded(cls, spark: SparkSession, published: DataFrame | None, ledger: DataFrame, root: str | None = None) -> "Store":
+        """A new store whose published table and ledger start as the given tables.
+
+        Jobs that never read or write the published table pass None for it.
+        """
         store = cls(spark, root or run_folder(spark, "store"))
-        overwrite_partitions(published.select(*PUBLISHED_COLUMNS), store.published_path)
+        if published is not None:
+            overwrite_partitions(published.select(*PUBLISHED_COLUMNS), store.published_path)
         ledger.select(*LEDGER_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(store.ledger_path)
         return store
 
@@ -283,7 +287,7 @@ def ingest_once(
 ) -> DataFrame:
     """Ingest each pending landing file once, recording it in the ledger after its batch is written."""
     box = Inbox(spark, tables_dir)
-    store = Store.seeded(spark, box.tables.published_rows, box.ledger, store_root)
+    store = Store.seeded(spark, None, box.ledger, store_root)
     return ingest_pending(Landing(spark, tables_dir, store), run_label, now)
 
 
@@ -404,7 +408,7 @@ def etl_batch(
 ) -> DataFrame:
     """One run of the one-file-per-run job over the given tables."""
     box = Inbox(spark, tables_dir)
-    store = Store.seeded(spark, box.tables.published_rows, box.ledger, store_root)
+    store = Store.seeded(spark, None, box.ledger, store_root)
     out = etl_batch_run(Landing(spark, tables_dir, store), run_label, now, f"{store.root}/parquets")
     return out if out is not None else spark.createDataFrame([], PUBLISHED_SCHEMA)
 
@@ -418,7 +422,7 @@ def drain_inbox_one_per_run(spark: SparkSession, tables_dir: str, store_root: st
     and each run's ingest entry is appended after that write.
     """
     box = Inbox(spark, tables_dir)
-    store = Store.seeded(spark, box.tables.published_rows, box.ledger, store_root)
+    store = Store.seeded(spark, None, box.ledger, store_root)
     cand = candidates(box).select("path", "batch_id")
     runs = cand.withColumn("run_no", F.row_number().over(Window.orderBy("path")).cast("int"))
     day = clock(first_run) + F.make_interval(days=F.col("run_no") - 1)
