@@ -21,19 +21,24 @@ from hearth.schema import BATCH_SUFFIX, DATA_COLUMNS, INBOX_FOLDER, PROCESSED_FO
 BATCH_FOLDERS = (INBOX_FOLDER, PROCESSED_FOLDER)
 
 
-def folder_of(path: Column) -> Column:
-    """Everything before the last slash ('' for a bare name)."""
-    return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
+# Path parts use plain string functions, not regular expressions: Catalyst copies file-selection
+# predicates onto the (much larger) lines side of a join, where they run once per line.
 
 
 def name_of(path: Column) -> Column:
     """The part after the last slash."""
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.substring_index(path, "/", -1)
+
+
+def folder_of(path: Column) -> Column:
+    """Everything before the last slash ('' for a bare name)."""
+    return F.substring(path, F.lit(1), F.length(path) - F.length(name_of(path)) - 1)
 
 
 def batch_id_of(path: Column) -> Column:
     """The file name without its `.csv` suffix."""
-    return F.regexp_replace(name_of(path), r"\.csv$", "")
+    name = name_of(path)
+    return F.when(name.endswith(BATCH_SUFFIX), F.substring(name, F.lit(1), F.length(name) - len(BATCH_SUFFIX))).otherwise(name)
 
 
 def classify(files: DataFrame) -> DataFrame:
