@@ -108,18 +108,16 @@ def new_entries(
 ) -> DataFrame:
     """Ledger entries for `batches` (path, batch_id[, run_label]): one per stage, ids above all existing.
 
-    Ids are numbered over the run's own files (one row each), never over the data. A `run_label`
-    column in `batches` overrides the run label.
+    Ids need only be distinct and greater than every existing id, so each file takes a block of
+    one id per stage starting at a unique, increasing row id: no sort, no single task. A
+    `run_label` column in `batches` overrides the run label.
     """
     top = ledger.agg(F.coalesce(F.max("entry_id"), F.lit(0)).alias("_top")).first()["_top"]
     label = F.col("run_label") if "run_label" in batches.columns else F.lit(run_label)
-    rows = batches.select(
-        "path", "batch_id", label.alias("_label"),
-        F.explode(F.array(*[F.lit(s) for s in stages])).alias("stage"),
-    )
-    n = F.row_number().over(Window.orderBy("batch_id", "path", "stage"))
+    files = batches.select("path", "batch_id", label.alias("_label"), F.monotonically_increasing_id().alias("_file"))
+    rows = files.select("*", F.posexplode(F.array(*[F.lit(s) for s in stages])).alias("_stage", "stage"))
     return rows.select(
-        (F.lit(top) + n).cast("long").alias("entry_id"),
+        (F.lit(top) + 1 + F.col("_file") * len(stages) + F.col("_stage")).cast("long").alias("entry_id"),
         "stage",
         F.when(F.col("stage") == "ingest", F.concat(F.lit(INBOX_FOLDER + "/"), inbox.name_of(F.col("path")))).alias("path"),
         "batch_id",

@@ -140,16 +140,18 @@ FIELD_COUNT_SQL = (
     f"{_TYPED_BOTH} SELECT path, line_no, CAST(len(f) AS INTEGER) AS fields, line AS raw FROM split WHERE len(f) <> {len(DATA_COLUMNS)}"
 )
 
-HEADER_STATUS_SQL = f"""
-WITH files AS ({_batch_files(BOTH_FOLDERS)}),
-firsts AS (SELECT l.path, arg_min(l.line, l.line_no) AS first FROM inbox_lines l JOIN files USING (path) GROUP BY l.path)
-SELECT path, CASE
+_HEADER_STATUS = f"""CASE
   WHEN first = '{EXPECTED_HEADER}' THEN 'exact'
   WHEN first = chr(65279) || '{EXPECTED_HEADER}' THEN 'bom'
   WHEN lower(first) = lower('{EXPECTED_HEADER}') THEN 'case'
   WHEN len(string_split(first, ',')) = {len(DATA_COLUMNS)}
    AND list_sort(string_split(first, ',')) = list_sort({[c for c in DATA_COLUMNS]}) THEN 'order'
-  ELSE 'other' END AS status
+  ELSE 'other' END"""
+
+HEADER_STATUS_SQL = f"""
+WITH files AS ({_batch_files(BOTH_FOLDERS)}),
+firsts AS (SELECT l.path, arg_min(l.line, l.line_no) AS first FROM inbox_lines l JOIN files USING (path) GROUP BY l.path)
+SELECT path, {_HEADER_STATUS} AS status
 FROM firsts"""
 
 PENDING_STATUS_SQL = """
@@ -240,3 +242,74 @@ FROM ranked, n"""
 
 
 SPLIT_BATCHES_SQL = batch_of_position_sql()
+
+
+def _near(c: str) -> str:
+    lowered = ", ".join(repr(v.lower()) for v in DOMAINS[c])
+    return f"coalesce(lower({_TRIM.format(c)}) IN ({lowered}), false)"
+
+
+DOMAIN_CENSUS_SQL = f"{_TYPED_BOTH} " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column, {c} AS value, count(*) AS rows, coalesce({_in(c)}, false) AS allowed, "
+    f"NOT coalesce({_in(c)}, false) AND {_near(c)} AS near FROM typed GROUP BY {c}"
+    for c in DOMAINS
+)
+
+PARSE_FAILURES_SQL = f"{_TYPED_BOTH}, fails AS (" + " UNION ALL ".join(
+    f"SELECT x.path, '{c}' AS column, x.{c} AS text FROM texts x JOIN typed t USING (path, line_no) "
+    f"WHERE x.{c} IS NOT NULL AND t.{c} IS NULL"
+    for c in ("Age", "RestingBP", "Cholesterol", "MaxHR", "Oldpeak")
+) + ") SELECT path, \"column\", count(*) AS failures, min(text) AS example FROM fails GROUP BY path, \"column\""
+
+BATCH_QUALITY_SQL = f"""{_TYPED_BOTH},
+line_counts AS (SELECT l.path, count(*) AS lines FROM inbox_lines l JOIN files USING (path) GROUP BY l.path),
+data_counts AS (SELECT path, count(*) AS data_rows FROM typed GROUP BY path),
+distinct_rows AS (SELECT DISTINCT path, {_COLS} FROM typed),
+distinct_counts AS (
+  SELECT path, count(*) AS distinct_rows,
+    sum(CASE WHEN {_not_null()} THEN 1 ELSE 0 END) AS complete_rows,
+    sum(CASE WHEN {CLEAN_PREDICATE} THEN 1 ELSE 0 END) AS kept_rows
+  FROM distinct_rows GROUP BY path)
+SELECT l.path, l.lines, coalesce(d.data_rows, 0) AS data_rows, coalesce(c.distinct_rows, 0) AS distinct_rows,
+  coalesce(c.complete_rows, 0) AS complete_rows, coalesce(c.kept_rows, 0) AS kept_rows
+FROM line_counts l LEFT JOIN data_counts d USING (path) LEFT JOIN distinct_counts c USING (path)"""
+
+LATE_FILES_SQL = f"""
+WITH w AS (SELECT max(recorded_at) AS w FROM run_ledger WHERE stage = 'ingest'),
+pending AS ({PENDING_FILES_SQL})
+SELECT f.path, f.arrived_at, (epoch_us(w.w) - epoch_us(f.arrived_at)) // 1000000 AS lag_seconds
+FROM inbox_files f JOIN pending USING (path), w
+WHERE w.w IS NOT NULL AND f.arrived_at < w.w"""
+
+LEDGER_GAPS_SQL = """
+WITH pub AS (SELECT DISTINCT batch_id FROM published_rows),
+pe AS (SELECT DISTINCT batch_id FROM run_ledger WHERE stage = 'publish'),
+ie AS (SELECT DISTINCT batch_id FROM run_ledger WHERE stage = 'ingest'),
+listed AS (SELECT path, regexp_extract(path, '([^/]*)$', 1) AS name FROM inbox_files)
+SELECT batch_id, 'published_unrecorded' AS issue FROM pub WHERE batch_id NOT IN (SELECT batch_id FROM pe)
+UNION SELECT batch_id, 'recorded_unpublished' FROM pe WHERE batch_id NOT IN (SELECT batch_id FROM pub)
+UNION SELECT batch_id, 'published_not_ingested' FROM pe WHERE batch_id NOT IN (SELECT batch_id FROM ie)
+UNION SELECT l.batch_id, 'ingested_not_moved' FROM run_ledger l
+  WHERE l.stage = 'ingest'
+    AND regexp_extract(l.path, '([^/]*)$', 1) IN (SELECT name FROM listed WHERE regexp_full_match(path, 'batches/[^/]*'))
+    AND regexp_extract(l.path, '([^/]*)$', 1) NOT IN (SELECT name FROM listed WHERE regexp_full_match(path, 'batches/processed/[^/]*'))"""
+
+PENDING_WITH_ROWS_SQL = (
+    f"{_TYPED_PENDING} SELECT path, regexp_extract(path, '([^/]*)$', 1) AS file_name, count(*) AS data_rows FROM typed GROUP BY path"
+)
+
+_INBOX_CSV = "SELECT path FROM inbox_files WHERE regexp_full_match(path, 'batches/[^/]*\\.csv')"
+FILE_QUARANTINE_SQL = f"""WITH {parsed_rows_ctes(_INBOX_CSV)},
+inbox AS (SELECT path FROM inbox_files WHERE regexp_full_match(path, 'batches/[^/]*')),
+line_counts AS (SELECT l.path, count(*) AS n FROM inbox_lines l JOIN files USING (path) GROUP BY l.path),
+row_counts AS (SELECT path, count(*) AS r FROM typed GROUP BY path),
+heads AS (SELECT l.path, arg_min(l.line, l.line_no) AS first FROM inbox_lines l JOIN files USING (path) GROUP BY l.path),
+reasons AS (
+  SELECT i.path, CASE
+    WHEN NOT ends_with(i.path, '.csv') THEN 'not_csv'
+    WHEN coalesce(c.n, 0) = 0 THEN 'empty'
+    WHEN coalesce(r.r, 0) = 0 THEN 'no_rows'
+    WHEN h.first IS NOT NULL AND {_HEADER_STATUS.replace("first", "h.first")} IN ('order', 'other') THEN 'bad_header'
+  END AS reason
+  FROM inbox i LEFT JOIN line_counts c USING (path) LEFT JOIN row_counts r USING (path) LEFT JOIN heads h USING (path))
+SELECT path, reason FROM reasons WHERE reason IS NOT NULL"""

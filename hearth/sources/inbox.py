@@ -75,10 +75,13 @@ def spread(df: DataFrame) -> DataFrame:
     A large input already arrives in many splits and is left alone; a small one read as a single
     split would otherwise parse on one core.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def data_lines(lines: DataFrame, files: DataFrame, file_bound: int, order: str = "line_no") -> DataFrame:

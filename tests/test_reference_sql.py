@@ -37,6 +37,13 @@ CASES = [
     (publish.publish_once, R.UNPUBLISHED_STAGED_SQL),
     (publish.dedup_published_latest_run, R.LATEST_RUN_ROWS_SQL),
     (contamination.split_batches, R.SPLIT_BATCHES_SQL),
+    (quality.domain_value_census, R.DOMAIN_CENSUS_SQL),
+    (quality.parse_failure_report, R.PARSE_FAILURES_SQL),
+    (quality.batch_quality_summary, R.BATCH_QUALITY_SQL),
+    (quality.file_quarantine, R.FILE_QUARANTINE_SQL),
+    (ledger.late_file_report, R.LATE_FILES_SQL),
+    (ledger.ledger_gap_check, R.LEDGER_GAPS_SQL),
+    (publish.scan_pending_batches, R.PENDING_WITH_ROWS_SQL),
 ]
 
 
