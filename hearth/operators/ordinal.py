@@ -30,3 +30,27 @@ def positions(df: DataFrame, group: str, key: str, span: int = SPAN, name: str =
         .withColumn(name, F.col("_offset") + F.row_number().over(inside))
         .drop("_bucket", "_offset")
     )
+
+
+def range_tagged(df: DataFrame, key: str) -> DataFrame:
+    """Range-partition `df` by `key` and tag each row with its range; freeze the result before
+    `positions_in_order` so both of its passes see the same ranges."""
+    return df.repartitionByRange(key).withColumn("_range", F.spark_partition_id())
+
+
+def positions_in_order(tagged: DataFrame, key: str, name: str = "pos") -> DataFrame:
+    """1-based positions of all rows in `key` order (unique keys), without a global sort.
+
+    Ranges are ordered by key, so a row's position is the number of rows in earlier ranges plus
+    its position inside its own range. Only the per-range counts (one row per range) are combined
+    in one place, and they are broadcast back.
+    """
+    sizes = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_range").orderBy(key)
+    return (
+        tagged.join(F.broadcast(offsets), "_range")
+        .withColumn(name, F.col("_offset") + F.row_number().over(inside))
+        .drop("_range", "_offset")
+    )

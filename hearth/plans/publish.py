@@ -12,12 +12,13 @@ import datetime as dt
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hearth.functions.joins import broadcast_within
 from hearth.operators import clean
+from hearth.operators.ordinal import positions_in_order, range_tagged
 from hearth.plans import ledger as L
 from hearth.plans.cleaning import Inbox
 from hearth.plans.workspace import exists, freeze, move, run_folder
@@ -379,7 +380,9 @@ def dedup_published_latest_run(spark: SparkSession, tables_dir: str, store_root:
 def candidates(box: Inbox) -> DataFrame:
     """Pending files that yield at least one parsed row, with that row count."""
     pending = box.pending().select("path", "batch_id")
-    rows = box.typed(pending.select("path")).groupBy("path").agg(F.count(F.lit(1)).alias("data_rows"))
+    # Every data line (not the first, not empty) yields exactly one parsed row, so counting the
+    # lines needs no parsing.
+    rows = box.data_lines(pending.select("path")).groupBy("path").agg(F.count(F.lit(1)).alias("data_rows"))
     return pending.join(rows, "path")
 
 
@@ -422,7 +425,8 @@ def drain_inbox_one_per_run(spark: SparkSession, tables_dir: str, store_root: st
     box = Inbox(spark, tables_dir)
     store = Store.seeded(spark, None, box.ledger, store_root)
     cand = candidates(box).select("path", "batch_id")
-    runs = cand.withColumn("run_no", F.row_number().over(Window.orderBy("path")).cast("int"))
+    tagged = freeze(range_tagged(cand, "path"), spark, "candidates")
+    runs = positions_in_order(tagged, "path", "run_no").withColumn("run_no", F.col("run_no").cast("int"))
     day = clock(first_run) + F.make_interval(days=F.col("run_no") - 1)
     runs = runs.withColumn("run_label", F.date_format(day, "yyyy_MM_dd_HHmmss")).withColumn("recorded_at", day)
     runs = freeze(runs, spark, "runs")

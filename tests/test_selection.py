@@ -29,3 +29,14 @@ def test_positions_match_row_number(spark):
     got = {(r.path, r.line_no): r.pos for r in positions(df, "path", "line_no", span=4).collect()}
     assert [got[("f", k)] for k in [1, 5, 9, 10, 10_000, 10_001, 50_000]] == [1, 2, 3, 4, 5, 6, 7]
     assert got[("g", 3)] == 1
+
+
+def test_positions_in_order_match_sorting(spark):
+    from hearth.operators.ordinal import positions_in_order, range_tagged
+
+    # made-up file names for the test
+    names = [f"batches/f{i:05d}.csv" for i in (7, 3, 99, 12, 5, 41, 8, 1000, 2)]
+    df = spark.createDataFrame([(n,) for n in names], "path string")
+    tagged = range_tagged(df, "path")
+    got = {r.path: r.pos for r in positions_in_order(tagged, "path").collect()}
+    assert got == {n: i + 1 for i, n in enumerate(sorted(names))}
