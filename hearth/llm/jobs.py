@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearth.llm import simhash
+from hearth.llm import token_files as packed
 from hearth.sources.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the smallest doc_id among its near copies."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def token_files(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Every document encoded into token files and read back: where it starts, its length and checksum.
+
+    `tokenizer_file` defaults to the byte-level vocabulary in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packed.read_documents(packed.write_token_files(read_table(spark, folder, "documents"), tokenizer_file))
