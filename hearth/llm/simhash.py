@@ -52,14 +52,15 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and `print`, the fingerprint as a signed BIGINT, one row per input row."""
+    """doc_id, text_hash and `print`, the fingerprint as a signed BIGINT, one row per input row."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "print"])
+            prints = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(2)], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(prints.view(np.int64))], ["doc_id", "text_hash", "print"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(of_batches, "doc_id long, print long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    return rows.mapInArrow(of_batches, "doc_id long, text_hash long, print long")
 
 
 def _bucket_keys(value: Column) -> Column:
@@ -95,6 +96,14 @@ def close_prints(prints: DataFrame) -> DataFrame:
     return pairwise.union(entries.join(hubs, "entry").select(F.col("print").alias("node"), "to"))
 
 
+def _grouped(docs: DataFrame, shingle_words: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprinted rows, and for each fingerprint its group (the smallest fingerprint reachable)."""
+    marked = freeze(fingerprints(docs, shingle_words), docs.sparkSession, "fingerprints")
+    prints = marked.select("print").distinct()
+    roots = connected_components(close_prints(prints)).withColumnRenamed("node", "print")
+    return marked, prints.join(roots, "print", "left").select("print", F.coalesce("root", "print").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id, one row per row of `docs`.
 
@@ -103,16 +112,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     any other. Null ids are never the smallest; component_id is null only if no reachable row has
     an id. Repeated rows each get a row. Only the columns doc_id and text of `docs` are read.
     """
-    spark = docs.sparkSession
-    marked = freeze(fingerprints(docs, shingle_words), spark, "fingerprints")
-    classes = marked.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(close_prints(classes.select("print")))
-    linked = classes.join(roots.withColumnRenamed("node", "print"), "print", "left").select(
-        "print", "first_id", F.coalesce("root", "print").alias("root"), F.col("root").isNotNull().alias("inner")
-    )
-    lowest = linked.where("inner").groupBy("root").agg(F.min("first_id").alias("inner_id"))
-    root_ids = lowest.join(classes.withColumnRenamed("print", "root"), "root").select("root", F.least("inner_id", "first_id").alias("component_id"))
-    component = linked.join(root_ids, "root", "left").select("print", F.coalesce("component_id", "first_id").alias("component_id"))
+    marked, groups = _grouped(docs, shingle_words)
+    lowest = marked.groupBy("print").agg(F.min("doc_id").alias("first_id")).join(groups, "print")
+    named = lowest.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    component = groups.join(named, "root").select("print", "component_id")
     return marked.join(component, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """The rows of `docs`, all columns, without near copies: of each group the smallest doc_id stays.
+
+    Rows without an id come last, ordered by a hash of their text. Of repeated rows one stays.
+    """
+    marked, groups = _grouped(docs, shingle_words)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    lowest = marked.groupBy("print").agg(F.min(order).alias("first")).join(groups, "print")
+    kept = lowest.groupBy("root").agg(F.min("first").alias("first")).select("first.doc_id", "first.text_hash")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("own_id"), F.xxhash64("text").alias("own_hash"))
+    same = F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["own_id", "own_hash"]).select("row.*")

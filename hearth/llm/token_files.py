@@ -4,7 +4,7 @@ A file holds record batches with two fixed-size-list columns: `input_ids` and `m
 padding that ends the file's last sequence). Every batch but the last has the same number of bytes,
 so sequence n is found by arithmetic and read without copying from a memory-mapped file.
 
-Documents follow each other without gaps in ascending doc_id order, each closed by the end id, and
+Documents follow each other without gaps, in ascending doc_id order or as given, each closed by the end id, and
 may cross sequence boundaries. A document index beside the files says where each one lies.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -29,7 +30,8 @@ SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 64
 END_ID = 2
 # Distinct words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
+TEXTS_AT_ONCE = 256
 
 _WORD_START = re.compile(r"(?= \S)")
 _ODD_SPACE = re.compile(r" (?!\S)")
@@ -50,7 +52,7 @@ class Encoder:
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(e.ids, dtype=self.dtype).tobytes() for e in found]
+        return [array(self.dtype.char, e.ids).tobytes() for e in found]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed little-endian numbers of `dtype`."""
@@ -71,6 +73,12 @@ class Encoder:
         return [head + b"".join(map(self.known.__getitem__, rest)) for head, rest in zip(self._ids(heads), words)]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> Encoder:
+    """A worker keeps its encoder, and with it the words it knows, from task to task."""
+    return Encoder(tokenizer_file)
+
+
 class SequenceWriter:
     """Packs a stream of ids into sequences of one length, a fixed number of them per record batch."""
 
@@ -146,14 +154,16 @@ def _writer(folder: str, tokenizer_file: str, length: int, end_id: int) -> Calla
             if not batch.num_rows:
                 continue
             if out is None:
-                encoder = Encoder(tokenizer_file)
+                encoder = _encoder(tokenizer_file)
                 end = np.array([end_id], dtype=encoder.dtype).tobytes()
                 uri, sink = create(folder, ".arrow")
                 out = SequenceWriter(sink, encoder.dtype, length)
             sizes = []
-            for ids in encoder.encode([t or "" for t in batch.column(1).to_pylist()]):
-                out.add(ids + end)
-                sizes.append(len(ids) // encoder.dtype.itemsize + 1)
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                texts = batch.column(1).slice(start, TEXTS_AT_ONCE).to_pylist()
+                for ids in encoder.encode([text or "" for text in texts]):
+                    out.add(ids + end)
+                    sizes.append(len(ids) // encoder.dtype.itemsize + 1)
             n = np.array(sizes, dtype=np.int64)
             starts = position + np.cumsum(n) - n
             position += int(n.sum())
@@ -168,18 +178,21 @@ def _writer(folder: str, tokenizer_file: str, length: int, end_id: int) -> Calla
 
 
 def write_token_files(
-    docs: DataFrame, tokenizer_file: str, sequence_length: int = SEQUENCE_LENGTH, end_id: int = END_ID
+    docs: DataFrame, tokenizer_file: str, sequence_length: int = SEQUENCE_LENGTH, end_id: int = END_ID, by_id: bool = True
 ) -> DataFrame:
     """Encode every text into token files; returns the document index.
 
     The index has a row per input row: file, part (files in ascending order), position (of the
     document's first id in its file), doc_id and n_tokens (with the end id). Null texts are empty
     and hold only the end id; null ids come last; repeated rows are written as often as they occur;
-    no rows give no files. Only the columns doc_id and text of `docs` are read.
+    no rows give no files. Only the columns doc_id and text of `docs` are read. Without `by_id` the
+    rows are written in the order in which they come, such as that of a shuffled mix.
     """
     spark = docs.sparkSession
-    key = F.asc_nulls_last("doc_id")
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(key).sortWithinPartitions(key)
+    ordered = docs.select(F.col("doc_id").cast("long"), "text")
+    if by_id:
+        key = F.asc_nulls_last("doc_id")
+        ordered = ordered.repartitionByRange(key).sortWithinPartitions(key)
     folder = run_folder(spark, "token-files")
     return freeze(ordered.mapInArrow(_writer(folder, tokenizer_file, sequence_length, end_id), _INDEX), spark, "token-index")
 
