@@ -10,6 +10,7 @@ may cross sequence boundaries. A document index beside the files says where each
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from array import array
@@ -76,6 +77,7 @@ class Encoder:
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_file: str) -> Encoder:
     """A worker keeps its encoder, and with it the words it knows, from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker on every core
     return Encoder(tokenizer_file)
 
 

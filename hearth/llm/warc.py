@@ -205,4 +205,6 @@ def read_archives(archives: DataFrame) -> DataFrame:
     The records of a package are dealt to tasks by their offsets, so a large package is read by many.
     """
     places = archives.select("archive").repartition("archive").mapInArrow(_list_records, "archive string, offset long, length long")
-    return places.repartitionByRange("archive", "offset").mapInArrow(_read_records, _READ)
+    # A stated number: places are small, and tasks sized by them would each read far too much.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return places.repartitionByRange(tasks, "archive", "offset").mapInArrow(_read_records, _READ)
