@@ -11,21 +11,21 @@ from pyspark.sql import functions as F
 
 from hearth.schema import DATA_COLUMNS, DOUBLE_COLUMNS, INT_COLUMNS
 
-# A comma is a separator unless it sits inside double quotes: an even number of quotes follows it.
-_COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field that starts with a double quote runs to its closing quote; a quote elsewhere is text.
+_FIELD = ',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
 
-INT_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-_ASCII_SPACE_EDGES = r"^\s+|\s+$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+_ASCII_SPACE_EDGES = r"^\s+|\s+\z"
 
 
 def split_fields(line: Column) -> Column:
-    """Split a CSV line on commas outside double quotes, keeping empty and trailing fields.
+    """Split a CSV line on commas outside quoted fields, keeping empty and trailing fields.
 
-    Lines without a quote take the plain split; only quoted lines pay for the look-ahead.
+    Lines without a quote take the plain split.
     """
     return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(
-        F.split(line, _COMMA_OUTSIDE_QUOTES, -1)
+        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
     )
 
 
@@ -93,7 +93,8 @@ def utc_date(ts: Column) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from `start` to `end`, both wall-clock timestamps without time zone."""
-    micros = F.unix_micros(F.to_utc_timestamp(end.cast("timestamp_ntz").cast("timestamp"), F.current_timezone())) - F.unix_micros(
-        F.to_utc_timestamp(start.cast("timestamp_ntz").cast("timestamp"), F.current_timezone())
-    )
-    return micros / F.lit(1_000_000)
+
+    def of_day(time: Column) -> Column:
+        return F.hour(time) * 3600 + F.minute(time) * 60 + F.date_part(F.lit("SECOND"), time)
+
+    return F.datediff(end, start) * 86_400 + of_day(end) - of_day(start)

@@ -48,7 +48,7 @@ def pick_thresholds(
     sizes = {g: n for g in ranks} if n is not None else None
     found = rank_values(long, ranks, sizes=sizes)
     for i, (s, c, k) in enumerate(wanted):
-        out[(s, c)] = found[(i, k - 1)]
+        out[(s, c)] = found.get((i, k - 1))
     return out
 
 
@@ -116,7 +116,7 @@ def inject_bad_tokens(df: DataFrame, seed: int, numeric: Sequence[str] = SOURCE_
     for c in df.columns:
         if c in numeric:
             text = as_text(F.col(c), df.schema[c].dataType.typeName())
-            out.append(F.when(picked(seed, "token", c, bounds[("token", c)]), F.lit(BAD_TOKEN)).otherwise(text).alias(c))
+            out.append(F.when(picked(seed, "token", c, bounds.get(("token", c))), F.lit(BAD_TOKEN)).otherwise(text).alias(c))
         else:
             out.append(F.col(c))
     return df.select(*out)
@@ -143,7 +143,7 @@ def contaminate_cells(df: DataFrame, seed: int, n: int | None = None) -> DataFra
             value = F.when(is_null, F.lit(None)).otherwise(
                 F.when(picked(seed, "times100", c, bounds[("times100", c)]), w * OUTLIER_FACTOR).otherwise(w)
             )
-            text = F.when(picked(seed, "token", c, bounds[("token", c)]), F.lit(BAD_TOKEN)).otherwise(
+            text = F.when(picked(seed, "token", c, bounds.get(("token", c))), F.lit(BAD_TOKEN)).otherwise(
                 as_text(value, dtype.typeName())
             )
         else:

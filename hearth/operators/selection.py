@@ -67,7 +67,7 @@ def rank_values(
             .collect()
         }
     # state per target: (g, lo, hi, rank within [lo, hi], rows in [lo, hi])
-    state = {t: (t[0], bounds[t[0]][0], bounds[t[0]][1], t[1], bounds[t[0]][2]) for t in wanted}
+    state = {t: (t[0], bounds[t[0]][0], bounds[t[0]][1], t[1], bounds[t[0]][2]) for t in wanted if t[0] in bounds}
     result: dict[tuple[Hashable, int], tuple[int, int]] = {}
 
     while state:

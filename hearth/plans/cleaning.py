@@ -19,43 +19,29 @@ from hearth.sources.tables import Tables
 
 
 class Inbox:
-    """The landing tables plus the bounds that size its per-file joins."""
+    """The landing tables, and their files as parsed and cleaned rows."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.tables = Tables(spark, folder)
         self.files = self.tables.inbox_files
         self.lines = self.tables.inbox_lines
-        self._file_bound = None
-        self._ledger_bound = None
-
-    @property
-    def file_bound(self) -> int:
-        if self._file_bound is None:
-            self._file_bound = self.files.count()
-        return self._file_bound
 
     @property
     def ledger(self) -> DataFrame:
         return self.tables.run_ledger
 
-    @property
-    def ledger_bound(self) -> int:
-        if self._ledger_bound is None:
-            self._ledger_bound = self.ledger.count()
-        return self._ledger_bound
-
     def batch_files(self) -> DataFrame:
         return inbox.batch_files(self.files)
 
     def pending(self) -> DataFrame:
-        return inbox.pending_files(self.files, self.ledger, self.ledger_bound)
+        return inbox.pending_files(self.files, self.ledger)
 
     def typed(self, files: DataFrame | None = None) -> DataFrame:
-        return inbox.typed_rows(self.lines, self.batch_files() if files is None else files, self.file_bound)
+        return inbox.typed_rows(self.lines, self.batch_files() if files is None else files)
 
     def data_lines(self, files: DataFrame | None = None) -> DataFrame:
-        return inbox.data_lines(self.lines, self.batch_files() if files is None else files, self.file_bound)
+        return inbox.data_lines(self.lines, self.batch_files() if files is None else files)
 
     def text(self, files: DataFrame | None = None) -> DataFrame:
         return inbox.parse_text(self.data_lines(files))

@@ -81,11 +81,11 @@ def stuck_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending files older than the last ingest run, which a time-watermarked file stream could skip."""
     t = Tables(spark, tables_dir)
-    watermark = ingest_entries(t.run_ledger).agg(F.max("recorded_at")).first()[0]
-    pending = inbox.pending_files(t.inbox_files, t.run_ledger, t.run_ledger.count())
+    watermark = ingest_entries(t.run_ledger).agg(F.max("recorded_at").cast("string")).first()[0]
+    pending = inbox.pending_files(t.inbox_files, t.run_ledger)
     if watermark is None:
         return pending.where(F.lit(False)).select("path", "arrived_at", F.lit(0).cast("long").alias("lag_seconds"))
-    w = F.lit(watermark)
+    w = F.lit(watermark).cast("timestamp_ntz")
     lag = F.floor(seconds_between(F.col("arrived_at"), w)).cast("long")
     return pending.where(F.col("arrived_at") < w).select("path", "arrived_at", lag.alias("lag_seconds"))
 

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearth.functions.joins import broadcast_within
 from hearth.operators import clean
 from hearth.operators.ordinal import positions_in_order, range_tagged
 from hearth.plans import ledger as L
@@ -55,11 +54,13 @@ class Store:
 
     @classmethod
     def seeded(cls, spark: SparkSession, published: DataFrame | None, ledger: DataFrame, root: str | None = None) -> "Store":
-        """A new store whose published table and ledger start as the given tables.
+        """The store at `root`; a new one starts with the given published table and ledger.
 
         Jobs that never read or write the published table pass None for it.
         """
         store = cls(spark, root or run_folder(spark, "store"))
+        if exists(spark, store.ledger_path):
+            return store
         if published is not None:
             overwrite_partitions(published.select(*PUBLISHED_COLUMNS), store.published_path)
         ledger.select(*LEDGER_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(store.ledger_path)
@@ -71,6 +72,16 @@ class Store:
     def ledger(self) -> DataFrame:
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
 
+    def stage(self, rows: DataFrame) -> str:
+        """Write cleaned rows as a run of their own in the staging area; returns the run's folder."""
+        folder = f"{self.staging}/run={uuid.uuid4().hex[:12]}"
+        overwrite_partitions(rows, folder)
+        return folder
+
+    def retire(self, folder: str) -> None:
+        """Move a staged run to `processed`, where later scans pass it over."""
+        move(self.spark, folder, f"{self.staging}/processed/{folder.rpartition('/')[2]}")
+
     def append_ledger(self, entries: DataFrame) -> None:
         entries.select(*LEDGER_SCHEMA.fieldNames()).write.mode("append").parquet(self.ledger_path)
 
@@ -86,10 +97,6 @@ class Landing(Inbox):
     def ledger(self) -> DataFrame:
         return self.store.ledger()
 
-    @property
-    def ledger_bound(self) -> int:
-        return self.ledger.count()
-
 
 def clock(now: dt.datetime) -> F.Column:
     """A wall-clock UTC time as a timestamp without time zone, like the ledger's own times."""
@@ -171,7 +178,7 @@ def staged_batches(files: DataFrame, ledger: DataFrame, published: DataFrame) ->
 def staged_rows(box: Inbox, staged: DataFrame) -> DataFrame:
     """Cleaned rows of the staged batches' files, each file alone, with its batch's id and label."""
     typed = box.typed(staged.select("path")).drop("line_no")
-    ids = broadcast_within(staged.select("path", "batch_id", "run_label"), box.file_bound)
+    ids = freeze(staged.select("path", "batch_id", "run_label"), box.spark, "staged-batches")
     rows = typed.join(ids, "path").drop("path")
     return clean.clean_records(rows, ("batch_id", "run_label")).select(*PUBLISHED_COLUMNS)
 
@@ -184,39 +191,25 @@ def publish_once(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_pending(spark: SparkSession, staging: str) -> DataFrame:
-    """Rows of every staged batch outside a `processed` folder, with batch_id from its folder path."""
-    files = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*parquet")
-        .schema(STAGED_FILE_SCHEMA)
-        .parquet(staging)
-        .withColumn("_file", F.col("_metadata.file_path"))
-    )
-    outside = files.where(~F.col("_file").contains("/processed/"))
-    bid = F.regexp_extract(F.col("_file"), r"batch_id=([^/]+)/[^/]*$", 1)
-    return outside.select(bid.alias("batch_id"), "run_label", *DATA_COLUMNS)
+    """Rows of every staged run outside `processed`, with batch_id from the partition folders."""
+    if not exists(spark, f"{staging}/run=*"):
+        return spark.createDataFrame([], PUBLISHED_SCHEMA)
+    runs = spark.read.option("basePath", staging).schema(PUBLISHED_SCHEMA).parquet(f"{staging}/run=*")
+    return runs.select(*PUBLISHED_COLUMNS)
 
 
-def publish_staged(spark: SparkSession, store: Store, run_label: str, now: dt.datetime) -> DataFrame:
-    """Copy every batch staged outside `processed` into the published table, record it, retire it.
+def publish_staged(store: Store, folder: str, batches: DataFrame, run_label: str, now: dt.datetime) -> DataFrame:
+    """Copy a staged run into the published table, record its `batches` (batch_id), retire it.
 
     Each copied batch replaces its own partition of the published table, so copying a batch again
-    never doubles it. The publish entry of a batch is appended only after its partition is written.
-    Returns the rows copied.
+    never doubles it. Publish entries are appended only after the copy, also for batches of which
+    no row was left. Returns the rows copied.
     """
-    if not exists(spark, store.staging):
-        return spark.createDataFrame([], PUBLISHED_SCHEMA)
-    pending = scan_pending(spark, store.staging)
-    batch_ids = [r.batch_id for r in pending.select("batch_id").distinct().collect()]
-    if not batch_ids:
-        return spark.createDataFrame([], PUBLISHED_SCHEMA)
-    overwrite_partitions(pending, store.published_path)
-    done = spark.createDataFrame([(b,) for b in batch_ids], "batch_id string")
-    batches = done.select(F.lit(None).cast("string").alias("path"), "batch_id")
-    store.append_ledger(new_entries(batches, store.ledger(), run_label, now, stages=("publish",)))
-    for bid in batch_ids:
-        move(spark, f"{store.staging}/batch_id={bid}", f"{store.staging}/processed/batch_id={bid}")
-    return store.published().join(F.broadcast(done), "batch_id", "left_semi")
+    overwrite_partitions(read_published(store.spark, folder), store.published_path)
+    named = batches.select(F.lit(None).cast("string").alias("path"), "batch_id")
+    store.append_ledger(new_entries(named, store.ledger(), run_label, now, stages=("publish",)))
+    store.retire(folder)
+    return store.published().join(batches.select("batch_id"), "batch_id", "left_semi").select(*PUBLISHED_COLUMNS)
 
 
 def publish_pending(
@@ -229,10 +222,8 @@ def publish_pending(
     """
     box = Inbox(spark, tables_dir)
     store = Store.seeded(spark, box.tables.published_rows, box.ledger, store_root)
-    staged = staged_batches(box.files, store.ledger(), store.published()).where(~F.col("published"))
-    rows = staged_rows(box, staged)
-    overwrite_partitions(rows, store.staging)
-    return publish_staged(spark, store, run_label, now)
+    staged = freeze(staged_batches(box.files, store.ledger(), store.published()).where(~F.col("published")), spark, "unpublished")
+    return publish_staged(store, store.stage(staged_rows(box, staged)), staged, run_label, now)
 
 
 def parquet_scan_pending(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
@@ -241,8 +232,8 @@ def parquet_scan_pending(spark: SparkSession, tables_dir: str, store_root: str |
     store = Store(spark, store_root or run_folder(spark, "store"))
     staged = staged_batches(box.files, box.ledger, box.tables.published_rows)
     rows = staged_rows(box, staged).join(staged.select("batch_id", "published"), "batch_id")
-    overwrite_partitions(rows.where(~F.col("published")).drop("published"), store.staging)
-    overwrite_partitions(rows.where(F.col("published")).drop("published"), f"{store.staging}/processed")
+    store.stage(rows.where(~F.col("published")).drop("published"))
+    store.retire(store.stage(rows.where(F.col("published")).drop("published")))
     return scan_pending(spark, store.staging)
 
 
@@ -250,9 +241,8 @@ def publish_parquet(spark: SparkSession, tables_dir: str, store_root: str | None
     """The published table after copying every pending staged batch into it."""
     box = Inbox(spark, tables_dir)
     store = Store.seeded(spark, box.tables.published_rows, box.ledger, store_root)
-    staged = staged_batches(box.files, store.ledger(), store.published()).where(~F.col("published"))
-    overwrite_partitions(staged_rows(box, staged), store.staging)
-    publish_staged(spark, store, DEFAULT_RUN, DEFAULT_NOW)
+    staged = freeze(staged_batches(box.files, store.ledger(), store.published()).where(~F.col("published")), spark, "unpublished")
+    publish_staged(store, store.stage(staged_rows(box, staged)), staged, DEFAULT_RUN, DEFAULT_NOW)
     return store.published()
 
 
@@ -271,11 +261,9 @@ def ingest_pending(landing: Landing, run_label: str, now: dt.datetime) -> DataFr
         log.info("no pending batch file")
         return spark.createDataFrame([], "path string, batch_id string, rows_out bigint, run_label string")
     cleaned = labelled(landing.cleaned(files.select("path")), run_label)
-    overwrite_partitions(cleaned, store.staging)
+    folder = store.stage(cleaned)
     store.append_ledger(new_entries(files, store.ledger(), run_label, now, ("ingest",)))
-    counts = scan_pending(spark, store.staging).where(F.col("run_label") == run_label).groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+    counts = read_published(spark, folder).groupBy("batch_id").agg(F.count(F.lit(1)).alias("_n"))
     return files.join(counts, "batch_id", "left").select(
         "path", "batch_id", F.coalesce("_n", F.lit(0)).cast("long").alias("rows_out"), F.lit(run_label).alias("run_label")
     )
@@ -307,14 +295,11 @@ def clean_and_publish_run(landing: Landing, run_label: str, now: dt.datetime) ->
         .unionByName(L.published_batches(store.published()))
         .distinct()
     )
-    fresh = freeze(files.join(done, "batch_id", "left_anti"), spark, "fresh")
-    cleaned = labelled(landing.cleaned(fresh.select("path")), run_label)
-    overwrite_partitions(cleaned, store.staging)
-    publish_new = scan_pending(spark, store.staging).join(F.broadcast(fresh.select("batch_id")), "batch_id", "left_semi")
-    overwrite_partitions(publish_new, store.published_path)
+    fresh = freeze(files.join(done, "batch_id", "left_anti").select("batch_id"), spark, "fresh")
+    folder = store.stage(labelled(landing.cleaned(files.select("path")), run_label))
+    overwrite_partitions(read_published(spark, folder).join(fresh, "batch_id", "left_semi"), store.published_path)
     store.append_ledger(new_entries(files, ledger, run_label, now))
-    for row in fresh.collect():
-        move(spark, f"{store.staging}/batch_id={row.batch_id}", f"{store.staging}/processed/batch_id={row.batch_id}")
+    store.retire(folder)
     return store.published()
 
 
@@ -354,8 +339,9 @@ def replace_batches(spark: SparkSession, store: Store, cleaned: DataFrame, batch
             f"USING parquet PARTITIONED BY (batch_id) LOCATION '{store.published_path}'"
         )
         for bid in empty:
+            quoted = bid.replace("\\", "\\\\").replace("'", "\\'")
             cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in STAGED_FILE_SCHEMA.fields)
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (batch_id = '{bid}') SELECT {cols} WHERE false")
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (batch_id = '{quoted}') SELECT {cols} WHERE false")
         spark.sql(f"DROP TABLE {table}")
 
 
@@ -432,7 +418,7 @@ def drain_inbox_one_per_run(spark: SparkSession, tables_dir: str, store_root: st
     runs = freeze(runs, spark, "runs")
     if runs.isEmpty():
         return spark.createDataFrame([], "run_no int, path string, batch_id string, rows_out bigint")
-    cleaned = box.cleaned(runs.select("path")).join(F.broadcast(runs.select("batch_id", "run_no", "run_label")), "batch_id")
+    cleaned = box.cleaned(runs.select("path")).join(runs.select("batch_id", "run_no", "run_label"), "batch_id")
     out = f"{store.root}/parquets"
     cleaned.hint("rebalance", "run_no").write.mode("errorifexists").partitionBy("run_no").parquet(out)
     top = store.ledger().agg(F.coalesce(F.max("entry_id"), F.lit(0))).first()[0]
@@ -443,7 +429,7 @@ def drain_inbox_one_per_run(spark: SparkSession, tables_dir: str, store_root: st
         "batch_id", "run_label", "recorded_at",
     )
     store.append_ledger(entries)
-    written = spark.read.parquet(out).groupBy("run_no").agg(F.count(F.lit(1)).alias("_n"))
+    written = spark.read.schema("batch_id string, run_no int").parquet(out).groupBy("run_no").agg(F.count(F.lit(1)).alias("_n"))
     return runs.join(written, "run_no", "left").select(
         "run_no", "path", "batch_id", F.coalesce("_n", F.lit(0)).cast("long").alias("rows_out")
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.functions.joins import broadcast_within
 from hearth.operators import quality
 from hearth.operators.ordinal import positions
 from hearth.plans.cleaning import Inbox
@@ -29,7 +28,7 @@ def quarantine_rejected_rows(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def lines_per_file(box: Inbox, files: DataFrame) -> DataFrame:
-    chosen = broadcast_within(files.select("path"), box.file_bound)
+    chosen = files.select("path")
     return box.lines.join(chosen, "path", "left_semi").groupBy("path").agg(F.count(F.lit(1)).alias("lines"))
 
 
@@ -48,7 +47,7 @@ def parse_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of each batch file's first line against the declared header."""
     box = Inbox(spark, tables_dir)
-    chosen = broadcast_within(box.batch_files().select("path"), box.file_bound)
+    chosen = box.batch_files().select("path")
     return quality.header_check(box.lines.join(chosen, "path", "left_semi"))
 
 
@@ -93,7 +92,7 @@ def quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     box = Inbox(spark, tables_dir)
     listed = inbox.classify(box.files).where(F.col("folder") == inbox.INBOX_FOLDER)
     csv = listed.where(F.col("is_batch_name"))
-    chosen = broadcast_within(csv.select("path"), box.file_bound)
+    chosen = csv.select("path")
     in_csv = box.lines.join(chosen, "path", "left_semi")
     line_counts = in_csv.groupBy("path").agg(F.count(F.lit(1)).alias("_lines"))
     rows = box.typed(csv).groupBy("path").agg(F.count(F.lit(1)).alias("_rows"))

@@ -1,14 +1,12 @@
 """Where jobs keep what they write: staged batches, the published table, the ledger, checkpoints.
 
 Every job run gets a fresh folder under the shared folder the cluster names in
-`spark.checkpoint.dir`, so nothing lands on a machine-local disk. When the session names no such
-folder (a laptop or a test), one is made under the system temporary folder and set on the session.
+`spark.checkpoint.dir`, so nothing lands on a machine-local disk.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,8 +15,7 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hearth-"))
-        root = spark.sparkContext.getCheckpointDir()
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     return root.rstrip("/")
 
 
@@ -37,11 +34,9 @@ def local_path(uri: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, asked of the Hadoop file system that owns it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    """Whether a path, or anything that matches it as a pattern, exists in its Hadoop file system."""
+    hpath, fs = _fs(spark, path)
+    return bool(fs.globStatus(hpath))
 
 
 def ensure_local_dir(path: str) -> str:

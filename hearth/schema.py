@@ -63,7 +63,7 @@ DOMAINS = {
 
 # A flag passes when its text is a plain decimal whose value truncated toward zero is 0 or 1,
 # optionally surrounded by ASCII white space.
-FLAG_PATTERN = r"^\s*(\+?0*[01](\.[0-9]*)?|-0+(\.[0-9]*)?|[+-]?\.[0-9]*)\s*$"
+FLAG_PATTERN = r"^\s*(\+?0*[01](\.[0-9]*)?|-0+(\.[0-9]*)?|[+-]?\.[0-9]*)\s*\z"
 
 # The thirteen validity rules, in order: (code, column, kind). Kind "int" means the value is an
 # integer, "range" the bounds above, "domain" the allowed set above, "flag" the flag pattern.

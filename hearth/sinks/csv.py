@@ -1,27 +1,22 @@
-"""CSV batch files: written one file per batch with a header, read back with the declared schema."""
+"""CSV batch files: written by batch with a header, read back with the declared schema."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hearth.schema import BATCH_SCHEMA, DATA_COLUMNS
 
 
-def write_batch_csv(df: DataFrame, path: str, files_per_batch: int = 1) -> None:
+def write_batch_csv(df: DataFrame, path: str) -> None:
     """Write the twelve values of each batch_no under `batch_no=<n>/`, with a header and no index.
 
-    Rows of a batch are gathered into `files_per_batch` tasks, so each batch is one file by
-    default; a very large batch can be spread over several files, each with its own header.
-    Values are written as they are: nulls as empty fields, no trimming of spaces.
+    A batch is one file, or several with a header each when it is too large for one task. Values
+    are written as they are: nulls as empty fields, no trimming of spaces.
     """
-    if files_per_batch > 1:
-        salt = F.pmod(F.xxhash64(*DATA_COLUMNS, F.monotonically_increasing_id()), F.lit(files_per_batch))
-        df = df.repartition("batch_no", salt)
-    else:
-        df = df.repartition("batch_no")
     (
         df.select("batch_no", *DATA_COLUMNS)
+        .hint("rebalance", "batch_no")
         .write.mode("errorifexists")
         .partitionBy("batch_no")
         .option("header", True)
@@ -37,9 +32,9 @@ def read_batch_csv(spark: SparkSession, path: str) -> DataFrame:
     The batch number comes from the `batch_no=<n>` folder of each file.
     """
     return (
-        spark.read.schema(BATCH_SCHEMA)
+        spark.read.schema(T.StructType([T.StructField("batch_no", T.IntegerType()), *BATCH_SCHEMA.fields]))
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .csv(path)
-        .select(F.col("batch_no").cast("int").alias("batch_no"), *DATA_COLUMNS)
+        .select("batch_no", *DATA_COLUMNS)
     )

@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearth.functions.joins import broadcast_within
 from hearth.functions.parsing import split_fields, text_columns, typed_from_text
+from hearth.plans.workspace import freeze
 from hearth.schema import BATCH_SUFFIX, DATA_COLUMNS, INBOX_FOLDER, PROCESSED_FOLDER
 
 BATCH_FOLDERS = (INBOX_FOLDER, PROCESSED_FOLDER)
@@ -59,40 +59,24 @@ def batch_files(files: DataFrame, folders: Sequence[str] = BATCH_FOLDERS) -> Dat
     return c.where(F.col("is_batch_name") & F.col("folder").isin(*folders))
 
 
-def first_lines(lines: DataFrame, files: DataFrame, file_bound: int, order: str = "line_no") -> DataFrame:
+def first_lines(lines: DataFrame, files: DataFrame, order: str = "line_no") -> DataFrame:
     """Per selected file, the position of its first line (the header, whatever it holds)."""
-    chosen = broadcast_within(files.select("path"), file_bound)
     return (
-        lines.join(chosen, "path", "left_semi")
+        lines.join(files.select("path"), "path", "left_semi")
         .groupBy("path")
         .agg(F.min(order).alias("_first"))
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A large input already arrives in many splits and is left alone; a small one read as a single
-    split would otherwise parse on one core.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
-def data_lines(lines: DataFrame, files: DataFrame, file_bound: int, order: str = "line_no") -> DataFrame:
+def data_lines(lines: DataFrame, files: DataFrame, order: str = "line_no") -> DataFrame:
     """Lines of the selected files that are rows: not the first line, not empty.
 
-    `file_bound` is an upper bound on the number of selected files; it decides whether the
-    per-file table is broadcast. `order` is the column that orders a file's lines.
+    `order` is the column that orders a file's lines. The per-file table is written first, so that
+    Spark knows its size in bytes when it chooses how to join it to the lines.
     """
-    firsts = broadcast_within(first_lines(lines, files, file_bound, order), file_bound)
+    firsts = freeze(first_lines(lines, files, order), lines.sparkSession, "first-lines")
     return (
-        spread(lines).join(firsts, "path")
+        lines.join(firsts, "path")
         .where((F.col(order) > F.col("_first")) & (F.col("line") != ""))
         .drop("_first")
     )
@@ -123,9 +107,9 @@ def parse_fields(rows: DataFrame, keep: Sequence[str] = ("path", "line_no")) ->
     return rows.select(*keep, "line", split_fields(F.col("line")).alias("fields"))
 
 
-def typed_rows(lines: DataFrame, files: DataFrame, file_bound: int) -> DataFrame:
+def typed_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Rows of the selected files with path, line_no and the twelve declared-type columns."""
-    return parse_typed(data_lines(lines, files, file_bound))
+    return parse_typed(data_lines(lines, files))
 
 
 def with_batch_id(df: DataFrame) -> DataFrame:
@@ -138,11 +122,10 @@ def ingest_paths(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("stage") == "ingest").where(F.col("path").isNotNull()).select("path").distinct()
 
 
-def pending_files(files: DataFrame, ledger: DataFrame, ledger_bound: int) -> DataFrame:
+def pending_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Files waiting directly in the inbox folder, named `.csv`, with no ingest entry for their path."""
     waiting = batch_files(files, (INBOX_FOLDER,))
-    done = broadcast_within(ingest_paths(ledger), ledger_bound)
-    return waiting.join(done, "path", "left_anti")
+    return waiting.join(ingest_paths(ledger), "path", "left_anti")
 
 
 DATA_AND_KEY = ["path", "line_no"] + DATA_COLUMNS

@@ -35,12 +35,11 @@ def test_ingest_once_then_nothing(spark, small):
 def test_publish_twice_does_not_double(spark, small):
     box = Inbox(spark, small)
     store = Store.seeded(spark, box.tables.published_rows, box.ledger)
-    rows = publish.staged_rows(box, publish.staged_batches(box.files, box.ledger, box.tables.published_rows).where(~F.col("published")))
-    publish.overwrite_partitions(rows, store.staging)
-    publish.publish_staged(spark, store, "2027_01_01_000000", dt.datetime(2027, 1, 1))
+    staged = publish.staged_batches(box.files, box.ledger, box.tables.published_rows).where(~F.col("published"))
+    rows = publish.staged_rows(box, staged)
+    publish.publish_staged(store, store.stage(rows), staged, "2027_01_01_000000", dt.datetime(2027, 1, 1))
     after_first = store.published().count()
-    publish.overwrite_partitions(rows, store.staging)
-    publish.publish_staged(spark, store, "2027_01_01_000000", dt.datetime(2027, 1, 1))
+    publish.publish_staged(store, store.stage(rows), staged, "2027_01_01_000000", dt.datetime(2027, 1, 1))
     assert store.published().count() == after_first
 
 

@@ -15,7 +15,7 @@ def typed(spark, lines):
     rows = [("batches/a.csv", i + 1, line) for i, line in enumerate([HEADER] + lines)]
     files = spark.createDataFrame([("batches/a.csv",)], "path string")
     df = spark.createDataFrame(rows, "path string, line_no bigint, line string")
-    return inbox.typed_rows(df, files, 1)
+    return inbox.typed_rows(df, files)
 
 
 @pytest.mark.parametrize(
@@ -55,7 +55,7 @@ def test_header_blank_lines_and_field_counts(spark):
 def test_first_line_is_skipped_whatever_it_holds(spark):
     rows = [("batches/b.csv", 5, GOOD), ("batches/b.csv", 9, GOOD.replace("54", "60", 1))]
     df = spark.createDataFrame(rows, "path string, line_no bigint, line string")
-    out = inbox.typed_rows(df, spark.createDataFrame([("batches/b.csv",)], "path string"), 1).collect()
+    out = inbox.typed_rows(df, spark.createDataFrame([("batches/b.csv",)], "path string")).collect()
     assert [r.Age for r in out] == [60]
 
 
