@@ -71,6 +71,8 @@ def remove_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES, min_li
     found = texts.select("doc_id", "text_hash", F.inline(_chunks(F.col("text"), mean_lines, min_lines)))
     marked = found.select("*", F.xxhash64("content").alias("digest"))
     first = marked.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    # Written first: a join of two plain inputs lets Spark split a chunk that very many documents have.
+    first = freeze(first, docs.sparkSession, "repeated-chunks")
     again = freeze(marked.join(first, "digest").withColumn("is_first", place == F.col("first")), docs.sparkSession, "line-chunks")
     held = again.where("is_first").select("digest", F.col("content").alias("held")).distinct()
     removed = (

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from hearth.plans.workspace import freeze
+
 MIN_WORDS = 8
 _LINE = re.compile(r"[^\n]+")
 _SENTENCE_END = re.compile(r"[.!?](?=\s)")
@@ -104,6 +106,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
         found.groupBy("high", "low").agg(F.min("doc_id").alias("kept_in"), F.count(F.lit(1)).alias("copies"))
         .where("copies > 1").drop("copies")
     )
+    # Written first: a join of two plain inputs lets Spark split a unit that very many documents have.
+    first = freeze(first, docs.sparkSession, "repeated-units")
     repeated = found.join(first, ["high", "low"]).where("doc_id <> kept_in or again")
     removed = (
         repeated.groupBy("doc_id", "text_hash")
