@@ -7,7 +7,6 @@ landing folder is given as `inbox_files` (the listing) and `inbox_lines` (each f
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hearth.operators import clean
