@@ -95,7 +95,7 @@ class TemplateReader:
         counts = []
         for text in texts:
             before = len(words)
-            words += (text or "").replace("\n", " \n ").split(" ")
+            words += (text or "").replace("\n", " \n ").replace("\t", " ").replace("\r", " ").split(" ")
             words.append("\n")
             counts.append(len(words) - before)
         self._learn(set(words))
