@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from hearth.llm.shared_files import create, open_random_access
 from hearth.plans.workspace import freeze, run_folder
@@ -32,10 +33,15 @@ SEQUENCES_PER_BATCH = 64
 END_ID = 2
 # Distinct words whose ids a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
+REMEMBERED_SYMBOLS = 10_000
 TEXTS_AT_ONCE = 256
 
 _WORD_START = re.compile(r"(?= \S)")
 _ODD_SPACE = re.compile(r" (?!\S)")
+# Latin letters, then symbols but no apostrophe, perhaps again after a line break. A byte-level
+# tokenizer always separates at each of these changes.
+_LETTERS, _SYMBOLS = "[A-Za-zÀ-ÖØ-öø-ɏ]+", r"[!-&(-/:-@\[-`{-~]*"
+_SIMPLE_WORD = re.compile(rf"({_LETTERS})({_SYMBOLS})(?:\n({_LETTERS})({_SYMBOLS}))?")
 _INDEX = "file string, part int, position long, doc_id long, n_tokens long"
 
 
@@ -43,13 +49,56 @@ class Encoder:
     """Encodes whole texts with a byte-level tokenizer file, remembering the ids of words seen before.
 
     Such a tokenizer always separates at a space that precedes a visible character. The ids of a
-    text are therefore those of its pieces cut there, in order.
+    text are therefore those of its pieces cut there, in order. Most new words are letters and symbols;
+    those go straight to the tokenizer's merge model, which is much faster than encoding a text.
     """
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        reserved = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.by_model = (
+            isinstance(self.tokenizer.pre_tokenizer, ByteLevel)
+            and self.tokenizer.normalizer is None
+            and not any(_SIMPLE_WORD.fullmatch("a" + token.strip()) for token in reserved)
+        )
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.space, self.line_end = spell(" ")[0][0], self._merged(spell("\n")[0][0]) if self.by_model else b""
+        self.spelling = {i: spell(chr(i))[0][0] for i in range(0xC0, 0x250)}
+        self.symbols: dict[str, bytes] = {"": b""}
+
+    def _merged(self, piece: str) -> bytes:
+        """The ids of one piece, spelled in the tokenizer's byte alphabet."""
+        return array(self.dtype.char, [token.id for token in self.tokenizer.model.tokenize(piece)]).tobytes()
+
+    def _letters(self, letters: str, before: str = "") -> bytes:
+        return self._merged(before + (letters if letters.isascii() else letters.translate(self.spelling)))
+
+    def _symbols(self, symbols: str) -> bytes:
+        if symbols not in self.symbols:
+            if len(self.symbols) > REMEMBERED_SYMBOLS:
+                self.symbols = {"": b""}
+            self.symbols[symbols] = self._merged(symbols)
+        return self.symbols[symbols]
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of new words, each with the space before it."""
+        others = []
+        for word in words:
+            simple = _SIMPLE_WORD.fullmatch(word) if self.by_model else None
+            if simple is None:
+                others.append(word)
+                continue
+            letters, symbols, next_letters, next_symbols = simple.groups()
+            ids = self.known.get(letters)
+            if ids is None:
+                ids = self.known[letters] = self._letters(letters, self.space)
+            if next_letters:
+                self.known[word] = ids + self._symbols(symbols) + self.line_end + self._letters(next_letters) + self._symbols(next_symbols)
+            elif symbols:
+                self.known[word] = ids + self._symbols(symbols)
+        self.known.update(zip(others, self._ids([" " + word for word in others])))
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
@@ -69,8 +118,7 @@ class Encoder:
         seen = set().union(*words)
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = list(seen.difference(self.known))
-        self.known.update(zip(new, self._ids([" " + word for word in new])))
+        self._learn(seen.difference(self.known))
         return [head + b"".join(map(self.known.__getitem__, rest)) for head, rest in zip(self._ids(heads), words)]
 
 
