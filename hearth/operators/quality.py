@@ -63,51 +63,35 @@ def reasons(typed: DataFrame) -> DataFrame:
     return typed.withColumn("reasons", F.array_sort(F.array_compact(F.array(*codes))))
 
 
-def duplicate_lines(passing: DataFrame, scope: str = "path") -> DataFrame:
-    """Lines that repeat the twelve values of a line with a smaller line_no in the same file.
+def quarantine(judged: DataFrame) -> DataFrame:
+    """Every data line that cleaning does not keep, with its text and the reasons it was rejected.
 
-    The first line of each group is found by aggregation and joined back on the full row, so a
-    group of copies holding a large share of all rows is split by adaptive skew handling rather
-    than sorted in one task.
+    `judged` has the typed columns with path, line_no, line and `reasons`. Of the lines without a
+    reason, the first of each distinct row is kept; the others are duplicates.
     """
-    firsts = passing.groupBy(scope, *DATA_COLUMNS).agg(F.min("line_no").alias("_first_line"))
-    return (
-        passing.join(firsts, [scope, *DATA_COLUMNS])
-        .where(F.col("line_no") > F.col("_first_line"))
-        .select(scope, "line_no")
-    )
-
-
-def quarantine(typed_with_line: DataFrame) -> DataFrame:
-    """Every data line that cleaning does not keep, with its text and the reasons it was rejected."""
-    tagged = reasons(typed_with_line)
-    failing = tagged.where(F.size("reasons") > 0).select("path", "line_no", F.col("line").alias("raw"), "reasons")
-    passing = tagged.where(F.size("reasons") == 0)
-    dups = duplicate_lines(passing.select("path", "line_no", *DATA_COLUMNS)).withColumn("_dup", F.lit(True))
-    dup_rows = (
-        passing.join(dups, ["path", "line_no"])
-        .select("path", "line_no", F.col("line").alias("raw"), F.array(F.lit("duplicate")).alias("reasons"))
-    )
-    return failing.unionByName(dup_rows)
+    kept = judged.where(F.size("reasons") == 0).groupBy("path", *DATA_COLUMNS).agg(F.min("line_no").alias("line_no"))
+    rejected = judged.join(kept.select("path", "line_no"), ["path", "line_no"], "left_anti")
+    why = F.when(F.size("reasons") == 0, F.array(F.lit("duplicate"))).otherwise(F.col("reasons"))
+    return rejected.select("path", "line_no", F.col("line").alias("raw"), why.alias("reasons"))
 
 
 def batch_quality(lines_per_file: DataFrame, typed: DataFrame) -> DataFrame:
     """Per file: all lines, parsed rows, distinct rows, complete distinct rows and kept rows."""
-    data_rows = typed.groupBy("path").agg(F.count(F.lit(1)).alias("data_rows"))
-    distinct = typed.select("path", *DATA_COLUMNS).distinct().select(
+    distinct = typed.groupBy("path", *DATA_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")).select(
         "path",
+        "_copies",
         (~rules.has_missing()).alias("_complete"),
         rules.is_clean().alias("_kept"),
     )
     per_file = distinct.groupBy("path").agg(
+        F.sum("_copies").alias("data_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.sum(F.col("_complete").cast("long")).alias("complete_rows"),
         F.sum(F.col("_kept").cast("long")).alias("kept_rows"),
     )
     zero = F.lit(0).cast("long")
     return (
-        lines_per_file.join(data_rows, "path", "left")
-        .join(per_file, "path", "left")
+        lines_per_file.join(per_file, "path", "left")
         .select(
             "path",
             F.col("lines").cast("long").alias("lines"),

@@ -7,6 +7,7 @@ landing folder is given as `inbox_files` (the listing) and `inbox_lines` (each f
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hearth.operators import clean
@@ -49,6 +50,12 @@ class Inbox:
         """Each file cleaned alone, tagged with its batch_id."""
         return clean.clean_records(inbox.with_batch_id(self.typed(files).drop("line_no")), ("batch_id",))
 
+    def cleaned_file(self, path: str) -> DataFrame:
+        """One file cleaned, tagged with its batch_id. Other files' row groups are not read."""
+        lines = self.lines.where(F.col("path") == path)
+        files = self.spark.createDataFrame([(path,)], "path string")
+        return clean.clean_records(inbox.with_batch_id(inbox.typed_rows(lines, files).drop("line_no")), ("batch_id",))
+
 
 def csv_scan_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of every `.csv` file in the inbox and processed folders, typed as declared."""

@@ -38,6 +38,44 @@ def latest_ingest(ledger: DataFrame) -> DataFrame:
     )
 
 
+def staged_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged batch partitions that no ingest entry records, as a run leaves them that ended too early.
+
+    A partition is a folder `staged/batch_id=B/run_label=L` with at least one `.parquet` file.
+    `complete` tells whether its write had ended, `other_runs` how many runs did record the batch.
+    """
+    t = Tables(spark, tables_dir)
+    parts = F.col("parts")
+    listed = t.staged_files.select(F.split("path", "/", -1).alias("parts"), "bytes", "written_at").where(
+        (F.size("parts") == 4) & (parts[0] == "staged") & parts[1].startswith("batch_id=") & parts[2].startswith("run_label=")
+    )
+    is_data = parts[3].endswith(".parquet")
+    staged = (
+        listed.groupBy(
+            F.substring(parts[1], F.lit(len("batch_id=") + 1), F.length(parts[1])).alias("batch_id"),
+            F.substring(parts[2], F.lit(len("run_label=") + 1), F.length(parts[2])).alias("run_label"),
+        )
+        .agg(
+            F.count_if(is_data).alias("files"),
+            F.sum(F.when(is_data, F.col("bytes"))).alias("bytes"),
+            F.max(F.when(is_data, F.col("written_at"))).alias("written_at"),
+            F.bool_or(parts[3] == "_SUCCESS").alias("complete"),
+        )
+        .where("files > 0")
+    )
+    recorded = ingest_entries(t.run_ledger).select("batch_id", "run_label").distinct()
+    runs = recorded.groupBy("batch_id").agg(F.count(F.lit(1)).alias("other_runs"))
+    published = published_batches(t.published_rows).withColumn("published", F.lit(True))
+    return (
+        staged.join(recorded, ["batch_id", "run_label"], "left_anti")
+        .join(runs, "batch_id", "left").join(published, "batch_id", "left")
+        .select(
+            "batch_id", "run_label", "files", "bytes", "written_at", "complete",
+            F.coalesce("other_runs", F.lit(0)).cast("long").alias("other_runs"), F.coalesce("published", F.lit(False)).alias("published"),
+        )
+    )
+
+
 def pending_inbox_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the daily job will do with each listed file: processed, ignored, ingested or pending."""
     t = Tables(spark, tables_dir)

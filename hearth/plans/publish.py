@@ -37,6 +37,12 @@ log = logging.getLogger(__name__)
 # Label and clock of a run when the caller passes none: after every entry in the given tables.
 DEFAULT_RUN = "2027_01_01_000000"
 DEFAULT_NOW = dt.datetime(2027, 1, 1, 0, 0, 0)
+# A first run when part of the files has arrived, and two more that see every file.
+DAILY_RUNS = (
+    (dt.datetime(2026, 10, 1, 2), dt.datetime(2026, 10, 1)),
+    (dt.datetime(2027, 1, 1, 2), None),
+    (dt.datetime(2027, 1, 2, 2), None),
+)
 
 # A staged batch file holds the run label and the twelve values; batch_id is its folder.
 STAGED_FILE_SCHEMA = T.StructType([f for f in PUBLISHED_SCHEMA.fields if f.name != "batch_id"])
@@ -312,6 +318,24 @@ def clean_and_publish(
     return clean_and_publish_run(Landing(spark, tables_dir, store), run_label, now)
 
 
+def daily_runs_on_one_store(
+    spark: SparkSession, tables_dir: str, store_root: str | None = None, runs: tuple[tuple[dt.datetime, dt.datetime | None], ...] = DAILY_RUNS
+) -> DataFrame:
+    """The daily job run on several days against one lasting store; the published table at the end.
+
+    `runs` gives each run's time, and the time before which files must have arrived for it to see
+    them (None: it sees all). Only the first run finds an empty store and fills it.
+    """
+    box = Inbox(spark, tables_dir)
+    store = Store.seeded(spark, box.tables.published_rows, box.ledger, store_root)
+    for now, arrived_before in runs:
+        landing = Landing(spark, tables_dir, store)
+        if arrived_before is not None:
+            landing.files = landing.files.where(F.col("arrived_at") < clock(arrived_before))
+        clean_and_publish_run(landing, now.strftime("%Y_%m_%d_%H%M%S"), now)
+    return store.published()
+
+
 def replace_batch_partition(
     spark: SparkSession, tables_dir: str, store_root: str | None = None, run_label: str = DEFAULT_RUN
 ) -> DataFrame:
@@ -383,7 +407,7 @@ def etl_batch_run(landing: Landing, run_label: str, now: dt.datetime, out_root:
         log.info("no batch file with data is available")
         return None
     chosen = spark.createDataFrame([(first,)], "path string")
-    cleaned = labelled(landing.cleaned(chosen), run_label)
+    cleaned = labelled(landing.cleaned_file(first), run_label)
     target = f"{out_root.rstrip('/')}/heart_data{run_label}"
     write_new_folder(cleaned, target)
     store.append_ledger(new_entries(chosen.select("path", inbox.batch_id_of(F.col("path")).alias("batch_id")), store.ledger(), run_label, now, ("ingest",)))
@@ -451,7 +475,6 @@ def parquet_sink_batch(
     if first is None:
         log.info("no batch file with data is available")
         return spark.createDataFrame([], PUBLISHED_SCHEMA)
-    chosen = spark.createDataFrame([(first,)], "path string")
     target = f"{(out_root or run_folder(spark, 'parquets')).rstrip('/')}/heart_data{run_label}"
-    write_new_folder(labelled(box.cleaned(chosen), run_label), target)
+    write_new_folder(labelled(box.cleaned_file(first), run_label), target)
     return spark.read.schema(PUBLISHED_SCHEMA).parquet(target).select(*PUBLISHED_COLUMNS)

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.functions import rules
+from hearth.functions.parsing import split_fields, typed_from_text
 from hearth.operators import quality
 from hearth.operators.ordinal import positions
 from hearth.plans.cleaning import Inbox
-from hearth.plans.workspace import run_folder
+from hearth.plans.workspace import freeze, run_folder
+from hearth.schema import DATA_COLUMNS
 from hearth.sources import inbox
 
 
@@ -21,7 +24,8 @@ def quarantine_rejected_rows(spark: SparkSession, tables_dir: str, out_dir: str
     """Every data line cleaning rejects, with its text and reasons, written to its own table."""
     box = Inbox(spark, tables_dir)
     typed = inbox.parse_typed(box.data_lines(), keep=("path", "line_no", "line"))
-    rejected = quality.quarantine(typed)
+    # Judged once and written, because the kept lines are looked up among all of them.
+    rejected = quality.quarantine(freeze(quality.reasons(typed), spark, "judged-lines"))
     out = out_dir or run_folder(spark, "quarantine")
     rejected.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).select("path", "line_no", "raw", "reasons")
@@ -51,6 +55,28 @@ def header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.header_check(box.lines.join(chosen, "path", "left_semi"))
 
 
+def header_rebind_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of files whose header has the declared names in another order, bound by those names.
+
+    kept_by_position and kept_by_name tell whether a line passes cleaning when read either way.
+    """
+    box = Inbox(spark, tables_dir)
+    files = box.batch_files().select("path")
+    headers = box.lines.join(files, "path", "left_semi").groupBy("path").agg(F.min_by("line", "line_no").alias("header"))
+    reordered = headers.where(quality.header_status(F.col("header")) == "order").select("path", F.split("header", ",", -1).alias("names"))
+    reordered = freeze(reordered, spark, "reordered-headers")
+    lines = box.data_lines(reordered.select("path")).join(reordered, "path")
+    keys = ["path", "line_no", "line", "names"]
+    passes = F.coalesce(rules.is_clean(), F.lit(False))
+    by_position = inbox.parse_typed(lines, keys).select(*keys, passes.alias("kept_by_position"))
+    fields = split_fields(F.col("line"))
+    bound = [F.get(F.col("_split"), F.array_position("names", F.lit(name)).cast("int") - 1) for name in DATA_COLUMNS]
+    keys = ["path", "line_no", "kept_by_position"]
+    split = by_position.select(*keys, "names", fields.alias("_split")).select(*keys, F.array(*bound).alias("_fields"))
+    typed = inbox.columns_once(inbox.text_of_fields(split, keys), keys, typed_from_text())
+    return typed.select("path", "line_no", *DATA_COLUMNS, "kept_by_position", passes.alias("kept_by_name"))
+
+
 def malformed_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data lines whose field count is not twelve."""
     box = Inbox(spark, tables_dir)
@@ -119,11 +145,13 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     per line, combined with XOR, so no file is ever gathered in one place.
     """
     box = Inbox(spark, tables_dir)
-    ranked = positions(box.lines.select("path", "line_no", "line"), "path", "line_no")
+    # Lines are hashed before they are shuffled.
+    hashed = box.lines.select("path", "line_no", F.xxhash64("line").alias("_a"), F.xxhash64("line", F.lit("|")).alias("_b"))
+    ranked = positions(hashed, "path", "line_no")
     prints = ranked.groupBy("path").agg(
         F.count(F.lit(1)).alias("_lines"),
-        F.bit_xor(F.xxhash64(F.col("pos"), F.col("line"))).alias("_h1"),
-        F.bit_xor(F.xxhash64(F.col("line"), F.lit("|"), F.col("pos"))).alias("_h2"),
+        F.bit_xor(F.xxhash64("pos", "_a")).alias("_h1"),
+        F.bit_xor(F.xxhash64("_b", "pos")).alias("_h2"),
     )
     with_time = prints.join(box.files.select("path", "arrived_at"), "path")
     content = ["_lines", "_h1", "_h2"]

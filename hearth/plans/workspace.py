@@ -6,7 +6,6 @@ Every job run gets a fresh folder under the shared folder the cluster names in
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,26 +23,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(uri: str) -> str:
-    """Strip a `file:` scheme so the path can be used with the local file system."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path, or anything that matches it as a pattern, exists in its Hadoop file system."""
     hpath, fs = _fs(spark, path)
     return bool(fs.globStatus(hpath))
 
 
-def ensure_local_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

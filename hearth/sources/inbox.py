@@ -82,24 +82,29 @@ def data_lines(lines: DataFrame, files: DataFrame, order: str = "line_no") -> Da
     )
 
 
-def _once(df: DataFrame, keep: Sequence[str], columns: list[Column]) -> DataFrame:
-    """Evaluate `columns` once per row.
+def columns_once(df: DataFrame, keep: Sequence[str], columns: list[Column], **kept: Column) -> DataFrame:
+    """Evaluate `columns` once per row, next to the `keep` columns (or those that `kept` defines).
 
     They are produced by `inline` over a one-element array, so later filters refer to the
     output columns and Catalyst cannot copy the expressions into every predicate.
     """
-    return df.select(*keep, F.inline(F.array(F.struct(*columns))))
+    beside = [kept[name].alias(name) if name in kept else name for name in keep]
+    return df.select(*beside, F.inline(F.array(F.struct(*columns))))
 
 
 def parse_text(rows: DataFrame, keep: Sequence[str] = ("path", "line_no")) -> DataFrame:
     """The twelve fields as text (unquoted, empty as null), next to the `keep` columns."""
-    split = rows.select(*keep, split_fields(F.col("line")).alias("_fields"))
-    return _once(split, keep, text_columns(F.col("_fields")))
+    return text_of_fields(rows.select(*keep, split_fields(F.col("line")).alias("_fields")), keep)
+
+
+def text_of_fields(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The twelve columns as text from the field array `_fields`, next to the `keep` columns."""
+    return columns_once(rows, keep, text_columns(F.col("_fields")))
 
 
 def parse_typed(rows: DataFrame, keep: Sequence[str] = ("path", "line_no")) -> DataFrame:
     """Typed twelve columns of each data line, next to the `keep` columns."""
-    return _once(parse_text(rows, keep), keep, typed_from_text())
+    return columns_once(parse_text(rows, keep), keep, typed_from_text())
 
 
 def parse_fields(rows: DataFrame, keep: Sequence[str] = ("path", "line_no")) -> DataFrame:
