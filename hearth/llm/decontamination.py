@@ -1,9 +1,10 @@
 """Benchmark questions found in documents, also when their numbers, units or names were changed.
 
 Texts are reduced to templates: words in lower case, with typed placeholders for numbers, units of
-measure and names. Windows of template words are matched by hash. What fills the placeholders must
-then correspond: within one match, a value of the question always stands for the same value of the
-document and the other way round. That tells a question with new parameters from a chance likeness.
+measure and names. Windows of template words are matched by hash, and each hit is extended word by
+word. What fills the placeholders must then correspond: within one match, a value of the question
+always stands for the same value of the document. That tells a question with new parameters from a
+chance likeness.
 """
 
 from __future__ import annotations
@@ -16,13 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from hearth.plans.workspace import freeze
-
 WINDOW_WORDS = 8
 # A match of so many words in a row, or of a whole shorter question, is a copy.
 MATCH_WORDS = 13
-# Benchmark windows searched for in one pass over the documents (8 bytes each).
-WINDOWS_AT_ONCE = 4_000_000
+# Benchmark words searched for in one pass over the documents (some 50 bytes each).
+WORDS_AT_ONCE = 2_000_000
 
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 _UNITS = frozenset(
@@ -33,9 +32,10 @@ _UNITS = frozenset(
 )
 _TEXTS_AT_ONCE = 64
 _WORDS_KNOWN = 1_000_000
+_PAIRS_AT_ONCE = 1_000_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_NOTHING, _LINE_END, _PLAIN, _NUMBER, _UNIT_WORD, _CAPITAL = range(6)
-_WINDOWS = "window long, place int, slots array<string>"
+_NOTHING, _PLAIN, _NUMBER, _UNIT_WORD, _CAPITAL = range(5)
+_COPIES = "doc_id long, text_hash long, item_id long, matched_words int, reworded boolean"
 
 
 def _core(word: str) -> str:
@@ -61,17 +61,42 @@ def _mark(word: str) -> int:
     return xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
 
 
+class Words:
+    """The words of some texts in a row: as template words, as they are, and the number of their text."""
+
+    def __init__(self, templates: np.ndarray, values: np.ndarray, is_open: np.ndarray, owner: np.ndarray, texts: int) -> None:
+        self.templates, self.values, self.is_open, self.owner = templates, values, is_open, owner
+        self.starts = np.searchsorted(owner, np.arange(texts + 1))
+
+    def windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the windows to look up, and where they begin, in ascending order."""
+        total = len(self.owner) - WINDOW_WORDS + 1
+        if total < 1:
+            return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        filled = np.cumsum(np.append(0, self.is_open))
+        filled = filled[WINDOW_WORDS:] - filled[:-WINDOW_WORDS]
+        whole = self.owner[:total] == self.owner[WINDOW_WORDS - 1 :]
+        at = np.flatnonzero(whole & (filled <= WINDOW_WORDS // 2))
+        return _hashes(self.templates, total)[at], at
+
+
+def _hashes(marks: np.ndarray, total: int) -> np.ndarray:
+    hashes = np.zeros(total, dtype=np.uint64)
+    for i in range(WINDOW_WORDS):
+        hashes = hashes * _FACTOR + marks[i : i + total]
+    return hashes
+
+
 class TemplateReader:
     """Reduces texts to template words, held as hashes; looks at every distinct word once.
 
-    A capitalised word is a name unless it begins a sentence or line. A unit is a known word
-    directly after a number.
+    Every capitalised word can be a name, wherever it stands, so that a question reads the same after
+    any other text. A unit is a known word directly after a number.
     """
 
     def __init__(self) -> None:
         self.codes: dict[str, int] = {}
         self.sorts = np.zeros(0, dtype=np.uint8)
-        self.ends = np.zeros(0, dtype=bool)
         self.marks = np.zeros(0, dtype=np.uint64)
 
     def _learn(self, words: set[str]) -> None:
@@ -80,72 +105,119 @@ class TemplateReader:
         new = list(words.difference(self.codes))
         cores = [_core(word) for word in new]
         self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
-        sorts = [_LINE_END if word == "\n" else _sort_of(core) for word, core in zip(new, cores)]
-        self.sorts = np.append(self.sorts, np.array(sorts, dtype=np.uint8))
-        self.ends = np.append(self.ends, np.array([word[-1:] in ("\n", ".", "!", "?") for word in new], dtype=bool))
+        self.sorts = np.append(self.sorts, np.array([_sort_of(core) for core in cores], dtype=np.uint8))
         self.marks = np.append(self.marks, np.array([_mark(core.lower()) for core in cores], dtype=np.uint64))
 
-    def read(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Template words of all texts in a row.
-
-        Returns the texts' own words, and for each template word its place among them, its hash,
-        whether it is a placeholder, and the number of its text.
-        """
+    def read(self, texts: list[str | None]) -> Words:
         words: list[str] = []
         counts = []
         for text in texts:
-            before = len(words)
-            words += (text or "").replace("\n", " \n ").replace("\t", " ").replace("\r", " ").split(" ")
-            words.append("\n")
-            counts.append(len(words) - before)
+            own = (text or "").split()
+            words += own
+            counts.append(len(own))
         self._learn(set(words))
         codes = np.fromiter(map(self.codes.__getitem__, words), dtype=np.int64, count=len(words))
-        places = np.flatnonzero(self.sorts[codes] != _NOTHING)
-        codes = codes[places]
-        sorts, marks = self.sorts[codes], self.marks[codes]
-        unit = (sorts == _UNIT_WORD) & (np.append(_LINE_END, sorts[:-1]) == _NUMBER)
-        name = (sorts == _CAPITAL) & ~np.append(True, self.ends[codes[:-1]])
-        number = sorts == _NUMBER
+        real = self.sorts[codes] != _NOTHING
+        codes, owner = codes[real], np.repeat(np.arange(len(texts), dtype=np.int32), counts)[real]
+        sorts, values = self.sorts[codes], self.marks[codes]
+        number, name = sorts == _NUMBER, sorts == _CAPITAL
+        unit = sorts == _UNIT_WORD
+        unit[:1] = False
+        unit[1:] &= number[:-1] & (owner[1:] == owner[:-1])
+        templates = values.copy()
         for placeholder, where in ((NUMBER, number), (UNIT, unit), (NAME, name)):
-            marks[where] = _mark(placeholder)
-        real = sorts != _LINE_END
-        owner = np.repeat(np.arange(len(texts)), counts)[places]
-        return words, places[real], marks[real], (number | unit | name)[real], owner[real]
+            templates[where] = _mark(placeholder)
+        return Words(templates, values, number | unit | name, owner, len(texts))
 
 
-def _window_hashes(marks: np.ndarray, is_open: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """A hash of every window of template words; 0 across texts and for windows mostly of placeholders."""
-    total = len(marks) - WINDOW_WORDS + 1
-    if total < 1:
-        return np.zeros(0, dtype=np.uint64)
-    hashes = np.zeros(total, dtype=np.uint64)
-    for i in range(WINDOW_WORDS):
-        hashes = hashes * _FACTOR + marks[i : i + total]
-    filled = np.cumsum(np.append(0, is_open))
-    vague = filled[WINDOW_WORDS:] - filled[:-WINDOW_WORDS] > WINDOW_WORDS // 2
-    hashes[vague | (owner[:total] != owner[WINDOW_WORDS - 1 :])] = 0
-    return hashes
-
+class Questions:
+    """Benchmark questions, ready to be found in the words of documents.
 
-def _template_windows(wanted: np.ndarray | None):
-    """Windows of the texts in the last column, beside the other columns; all, or those `wanted`."""
+    `common` are words that the benchmark also writes in lower case. Capitalised, they mostly begin a
+    sentence, so they need not stand for the same word throughout a match.
+    """
 
+    def __init__(self, ids: list[int], texts: list[str], common: list[str]) -> None:
+        self.ids = np.array(ids, dtype=np.int64)
+        self.words = TemplateReader().read(texts)
+        usual = np.array([_mark(_core(word).lower()) for word in common], dtype=np.uint64)
+        self.is_bound = self.words.is_open & ~((self.words.templates == _mark(NAME)) & np.isin(self.words.values, usual))
+        self.needed = np.minimum(np.diff(self.words.starts), MATCH_WORDS)
+        hashes, places = self.words.windows()
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.places = hashes[order], places[order].astype(np.int32)
+
+    def copies(self, docs: Words) -> Iterator[tuple[int, int, int, bool]]:
+        """Text number, item_id, length and whether a value differs, of every match in `docs`."""
+        if not len(self.hashes):
+            return
+        hashes, at = docs.windows()
+        low = np.searchsorted(self.hashes, hashes)
+        hit = self.hashes[low.clip(max=len(self.hashes) - 1)] == hashes
+        at, low, counts = at[hit], low[hit], np.searchsorted(self.hashes, hashes[hit], "right") - low[hit]
+        read_to: dict[tuple[int, int], int] = {}
+        slices = np.cumsum(counts) // _PAIRS_AT_ONCE
+        for number in np.unique(slices):
+            part = slices == number
+            first = np.repeat(low[part] - np.cumsum(counts[part]) + counts[part], counts[part])
+            places = self.places[first + np.arange(len(first))].astype(np.int64)
+            for here, place in self._long_enough(docs, np.repeat(at[part], counts[part]), places):
+                # All windows of one copy lie at the same distance in both texts.
+                line = (int(self.words.owner[place]), here - place)
+                if here >= read_to.get(line, 0):
+                    read_to[line], match = self._match(docs, here, place)
+                    if match:
+                        yield match
+
+    def _long_enough(self, docs: Words, here: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Those pairs of equal windows that lie in enough words in a row that are alike."""
+        own, asked = docs.owner[here], self.words.owner[places]
+        length = np.full(len(here), WINDOW_WORDS)
+        for step, edge in ((-1, -1), (1, WINDOW_WORDS)):
+            alike = np.ones(len(here), dtype=bool)
+            for n in range(MATCH_WORDS - WINDOW_WORDS):
+                i, k = here + edge + step * n, places + edge + step * n
+                alike &= (i >= docs.starts[own]) & (i < docs.starts[own + 1]) & (k >= self.words.starts[asked]) & (k < self.words.starts[asked + 1])
+                i, k = np.where(alike, i, 0), np.where(alike, k, 0)
+                alike &= (docs.templates[i] == self.words.templates[k]) | (docs.values[i] == self.words.values[k])
+                length += alike
+        enough = length >= self.needed[asked]
+        return zip(here[enough].tolist(), places[enough].tolist())
+
+    def _match(self, docs: Words, here: int, place: int) -> tuple[int, tuple[int, int, int, bool] | None]:
+        """Where the words stop being alike, and the match around two equal windows if its values correspond."""
+        own, asked = int(docs.owner[here]), int(self.words.owner[place])
+        before = min(here - docs.starts[own], place - self.words.starts[asked])
+        after = min(docs.starts[own + 1] - here, self.words.starts[asked + 1] - place)
+        mine, theirs = slice(here - before, here + after), slice(place - before, place + after)
+        found, value = docs.values[mine], self.words.values[theirs]
+        breaks = np.flatnonzero((docs.templates[mine] != self.words.templates[theirs]) & (found != value))
+        n = np.searchsorted(breaks, before)
+        start = int(breaks[n - 1]) + 1 if n else 0
+        end = int(breaks[n]) if n < len(breaks) else len(found)
+        bound = self.is_bound[theirs][start:end]
+        found, value = found[start:end], value[start:end]
+        pairs = set(zip(value[bound].tolist(), found[bound].tolist()))
+        stop = int(here - before) + end
+        if len({v for v, _ in pairs}) < len(pairs) or len({f for _, f in pairs}) < len(pairs):
+            return stop, None
+        return stop, (own, int(self.ids[asked]), end - start, bool((found != value).any()))
+
+
+def _copies_of(questions: Questions):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = TemplateReader()
         for batch in batches:
             for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                 part = batch.slice(start, _TEXTS_AT_ONCE)
-                words, own_places, marks, is_open, owner = reader.read(part.column(part.num_columns - 1).to_pylist())
-                hashes = _window_hashes(marks, is_open, owner)
-                hit = hashes != 0
-                if wanted is not None:
-                    hit &= wanted[np.searchsorted(wanted, hashes).clip(max=len(wanted) - 1)] == hashes
-                at = np.flatnonzero(hit)
-                slots = [[_core(words[own_places[i]]).lower() for i in range(k, k + WINDOW_WORDS) if is_open[i]] for k in at]
-                places = at - np.searchsorted(owner, owner[at]) if len(at) else at
-                kept = [column.take(pa.array(owner[at])) for column in part.columns[:-1]]
-                found = [pa.array(hashes[at].view(np.int64)), pa.array(places.astype(np.int32)), pa.array(slots, pa.list_(pa.string()))]
-                yield pa.RecordBatch.from_arrays([*kept, *found], [*part.schema.names[:-1], "window", "place", "slots"])
+                found = list(questions.copies(reader.read(part.column(2).to_pylist())))
+                if found:
+                    own, items, lengths, reworded = zip(*found)
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column(0).take(pa.array(own)), part.column(1).take(pa.array(own)), pa.array(items, pa.int64()),
+                         pa.array(lengths, pa.int32()), pa.array(reworded, pa.bool_())],
+                        [field.split()[0] for field in _COPIES.split(", ")],
+                    )
 
     return find
 
@@ -161,52 +233,22 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     items = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").cast("long").alias("item_id"))
-    asked = freeze(items.select("item_id", "text").mapInArrow(_template_windows(None), f"item_id long, {_WINDOWS}"), spark, "benchmark-windows")
-    sizes = asked.groupBy("item_id").agg((F.max("place") + WINDOW_WORDS).alias("item_words"))
-    questions = asked.join(sizes, "item_id").select(
-        "window", "item_id", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), "item_words"
-    )
+    words = items.select(F.explode(F.split("text", r"\s+")).alias("word"))
+    common = [row.word for row in words.where(F.col("word").rlike(r"^\P{L}*\p{Ll}")).distinct().collect()]
 
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    passes = max(1, -(-asked.count() // WINDOWS_AT_ONCE))
-    hits = None
+    passes = max(1, -(-words.count() // WORDS_AT_ONCE))
+    found = spark.createDataFrame([], _COPIES)
     for number in range(passes):
-        part = asked.select("window").distinct().where(F.pmod("window", F.lit(passes)) == number).toPandas()["window"]
-        wanted = np.sort(part.to_numpy(dtype=np.int64).view(np.uint64))
-        if len(wanted):
-            found = texts.mapInArrow(_template_windows(wanted), f"doc_id long, text_hash long, {_WINDOWS}")
-            hits = found if hits is None else hits.union(found)
-    if hits is None:
-        hits = spark.createDataFrame([], f"doc_id long, text_hash long, {_WINDOWS}")
-
-    # Windows of one copy lie at the same distance in both texts; a gap in them ends a match.
-    aligned = hits.distinct().join(questions, "window").withColumn("shift", F.col("place") - F.col("item_place"))
-    pairs = F.arrays_zip(F.col("item_slots").alias("asked"), F.col("slots").alias("found"))
-    copy = aligned.groupBy("doc_id", "text_hash", "item_id", "item_words", "shift").agg(
-        F.sort_array(F.collect_set("item_place")).alias("places"), F.array_distinct(F.flatten(F.collect_list(pairs))).alias("pairs")
-    )
-    run = F.aggregate(
-        "places",
-        F.struct(F.lit(-2).alias("last"), F.lit(0).alias("length"), F.lit(0).alias("longest")),
-        lambda state, place: _extended(state, place),
-        lambda state: state.longest + (WINDOW_WORDS - 1),
-    )
-    values = F.size("pairs")
-    consistent = (F.size(F.array_distinct("pairs.asked")) == values) & (F.size(F.array_distinct("pairs.found")) == values)
-    return (
-        copy.where(consistent)
-        .select("doc_id", "text_hash", "item_id", "item_words", run.alias("matched_words"), F.exists("pairs", lambda p: p.asked != p.found).alias("reworded"))
-        .where(F.col("matched_words") >= F.least(F.lit(MATCH_WORDS), F.col("item_words")))
-        .groupBy("doc_id", "text_hash", "item_id")
-        .agg(F.max("matched_words").alias("matched_words"), F.min("reworded").alias("reworded"))
+        part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).collect()
+        if part:
+            questions = Questions([row.item_id for row in part], [row.text for row in part], common)
+            found = found.union(texts.mapInArrow(_copies_of(questions), _COPIES))
+    return found.groupBy("doc_id", "text_hash", "item_id").agg(
+        F.max("matched_words").alias("matched_words"), F.min("reworded").alias("reworded")
     )
 
 
-def _extended(state, place):
-    length = F.when(place == state.last + 1, state.length + 1).otherwise(1)
-    return F.struct(place.alias("last"), length.alias("length"), F.greatest(state.longest, length).alias("longest"))
-
-
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of `docs`, all columns, that hold no question of `benchmark`."""
     found = find_benchmark_copies(docs, benchmark).select(F.col("doc_id").alias("found_id"), "text_hash").distinct()
