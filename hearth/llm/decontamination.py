@@ -69,15 +69,22 @@ class Words:
         self.starts = np.searchsorted(owner, np.arange(texts + 1))
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the windows to look up, and where they begin, in ascending order."""
+        """Hashes of the windows to look up, and where they begin, in ascending order.
+
+        Each window is hashed as it is, and as a template if at most half of it is placeholders; others
+        would be like any table of numbers. A window without placeholders is the same both ways.
+        """
         total = len(self.owner) - WINDOW_WORDS + 1
         if total < 1:
             return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
         filled = np.cumsum(np.append(0, self.is_open))
         filled = filled[WINDOW_WORDS:] - filled[:-WINDOW_WORDS]
         whole = self.owner[:total] == self.owner[WINDOW_WORDS - 1 :]
-        at = np.flatnonzero(whole & (filled <= WINDOW_WORDS // 2))
-        return _hashes(self.templates, total)[at], at
+        template, literal = np.flatnonzero(whole & (filled <= WINDOW_WORDS // 2)), np.flatnonzero(whole & (filled > 0))
+        hashes = np.append(_hashes(self.templates, total)[template], _hashes(self.values, total)[literal])
+        at = np.append(template, literal)
+        order = np.argsort(at, kind="stable")
+        return hashes[order], at[order]
 
 
 def _hashes(marks: np.ndarray, total: int) -> np.ndarray:
@@ -228,7 +235,8 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns doc_id, text_hash (of the document's text), item_id, matched_words (longest match) and
     reworded (whether a number, unit or name differs). A match is MATCH_WORDS words in a row, or all
     of a shorter question; questions of fewer than WINDOW_WORDS words can't be told from ordinary
-    text and are never found. Of questions with the same text, the smallest item_id is reported.
+    text and are never found. A question is found with other values only where, of some WINDOW_WORDS
+    words in a row, at least half are not values; unchanged copies always are. Of questions with the same text, the smallest item_id is reported.
     Null texts match nothing. Repeated rows of `docs` give one row.
     """
     spark = docs.sparkSession
