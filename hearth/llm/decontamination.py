@@ -3,7 +3,7 @@
 Texts are reduced to templates: words in lower case, with typed placeholders for numbers, units of
 measure and names. Windows of template words are matched by hash, and each hit is extended word by
 word. What fills the placeholders must then correspond: within one match, a value of the question
-always stands for the same value of the document. That tells a question with new parameters from a
+always stands for the same value of the document; two values may become equal. That tells a question with new parameters from a
 chance likeness.
 """
 
@@ -69,7 +69,7 @@ class Words:
         self.starts = np.searchsorted(owner, np.arange(texts + 1))
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the windows to look up, and where they begin, in ascending order.
+        """Hashes of the windows to look up, and where they begin.
 
         Each window is hashed as it is, and as a template if at most half of it is placeholders; others
         would be like any table of numbers. A window without placeholders is the same both ways.
@@ -82,18 +82,29 @@ class Words:
         whole = self.owner[:total] == self.owner[WINDOW_WORDS - 1 :]
         template, literal = np.flatnonzero(whole & (filled <= WINDOW_WORDS // 2)), np.flatnonzero(whole & (filled > 0))
         hashes = np.append(_hashes(self.templates, total)[template], _hashes(self.values, total)[literal])
-        at = np.append(template, literal)
-        order = np.argsort(at, kind="stable")
-        return hashes[order], at[order]
+        return hashes, np.append(template, literal)
 
 
 def _hashes(marks: np.ndarray, total: int) -> np.ndarray:
-    hashes = np.zeros(total, dtype=np.uint64)
-    for i in range(WINDOW_WORDS):
-        hashes = hashes * _FACTOR + marks[i : i + total]
+    hashes = marks[:total].copy()
+    for i in range(1, WINDOW_WORDS):
+        hashes *= _FACTOR
+        hashes += marks[i : i + total]
     return hashes
 
 
+class _Codes(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = code = len(self)
+        return code
+
+
 class TemplateReader:
     """Reduces texts to template words, held as hashes; looks at every distinct word once.
 
@@ -102,18 +113,19 @@ class TemplateReader:
     """
 
     def __init__(self) -> None:
-        self.codes: dict[str, int] = {}
+        self.codes = _Codes()
         self.sorts = np.zeros(0, dtype=np.uint8)
         self.marks = np.zeros(0, dtype=np.uint64)
 
-    def _learn(self, words: set[str]) -> None:
+    def _codes_of(self, words: list[str]) -> np.ndarray:
         if len(self.codes) > _WORDS_KNOWN:
             self.__init__()
-        new = list(words.difference(self.codes))
-        cores = [_core(word) for word in new]
-        self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
+        codes = np.fromiter(map(self.codes.__getitem__, words), dtype=np.int64, count=len(words))
+        cores = [word if word.isalnum() else _core(word) for word in self.codes.new]
+        self.codes.new.clear()
         self.sorts = np.append(self.sorts, np.array([_sort_of(core) for core in cores], dtype=np.uint8))
         self.marks = np.append(self.marks, np.array([_mark(core.lower()) for core in cores], dtype=np.uint64))
+        return codes
 
     def read(self, texts: list[str | None]) -> Words:
         words: list[str] = []
@@ -122,8 +134,7 @@ class TemplateReader:
             own = (text or "").split()
             words += own
             counts.append(len(own))
-        self._learn(set(words))
-        codes = np.fromiter(map(self.codes.__getitem__, words), dtype=np.int64, count=len(words))
+        codes = self._codes_of(words)
         real = self.sorts[codes] != _NOTHING
         codes, owner = codes[real], np.repeat(np.arange(len(texts), dtype=np.int32), counts)[real]
         sorts, values = self.sorts[codes], self.marks[codes]
@@ -153,15 +164,23 @@ class Questions:
         hashes, places = self.words.windows()
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.places = hashes[order], places[order].astype(np.int32)
+        # Most windows of documents are ruled out by the first bits of their hash.
+        bits = max(16, (8 * len(hashes)).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.may_be = np.zeros(1 << bits, dtype=bool)
+        self.may_be[hashes >> self.shift] = True
 
     def copies(self, docs: Words) -> Iterator[tuple[int, int, int, bool]]:
         """Text number, item_id, length and whether a value differs, of every match in `docs`."""
         if not len(self.hashes):
             return
         hashes, at = docs.windows()
+        likely = np.flatnonzero(self.may_be[hashes >> self.shift])
+        likely = likely[np.argsort(at[likely], kind="stable")]
+        hashes, at = hashes[likely], at[likely]
         low = np.searchsorted(self.hashes, hashes)
-        hit = self.hashes[low.clip(max=len(self.hashes) - 1)] == hashes
-        at, low, counts = at[hit], low[hit], np.searchsorted(self.hashes, hashes[hit], "right") - low[hit]
+        counts = np.searchsorted(self.hashes, hashes, "right") - low
+        at, low, counts = at[counts > 0], low[counts > 0], counts[counts > 0]
         read_to: dict[tuple[int, int], int] = {}
         slices = np.cumsum(counts) // _PAIRS_AT_ONCE
         for number in np.unique(slices):
@@ -206,7 +225,7 @@ class Questions:
         found, value = found[start:end], value[start:end]
         pairs = set(zip(value[bound].tolist(), found[bound].tolist()))
         stop = int(here - before) + end
-        if len({v for v, _ in pairs}) < len(pairs) or len({f for _, f in pairs}) < len(pairs):
+        if len({v for v, _ in pairs}) < len(pairs):
             return stop, None
         return stop, (own, int(self.ids[asked]), end - start, bool((found != value).any()))
 
