@@ -1,22 +1,22 @@
-"""Repeated blocks of lines, cut at boundaries that the lines themselves choose.
+"""Blocks of lines that occur again, found by the hashes of overlapping chunks.
 
-A rolling hash over the last two line hashes decides where a chunk ends, so a block of lines copied
-into another document is cut there in the same places whatever precedes it. Chunks of several lines
-that occur again anywhere are compared byte by byte with their first occurrence and removed.
+A chunk of a few lines begins at every line, so whatever surrounds a copied block, all chunks inside it
+are the same as in the first copy, and together they cover it from its first line to its last.
 Everything runs as column expressions, joins and aggregations.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearth.plans.workspace import freeze
 
-# One line in so many ends a chunk, on average.
-MEAN_LINES = 3
+# The shortest block that is removed.
 MIN_LINES = 2
 
 
@@ -25,59 +25,53 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _chunks(text: Column, mean_lines: int, min_lines: int) -> Column:
-    """Array of (from_line, to_line, content) of every chunk of enough lines that isn't blank."""
+def _chunks(text: Column, chunk_lines: int, with_proof: bool) -> Column:
+    """Array of (from_line, digest) of every chunk; with `proof`, a SHA-256 hash, of those that aren't blank."""
 
     def cut(lines: Column, hashes: Column) -> Column:
-        def ends(i: Column) -> Column:
-            rolled = F.shiftleft(F.when(i > 0, F.get(hashes, i - 1)).otherwise(0), 1).bitwiseXOR(F.get(hashes, i))
-            return F.pmod(F.xxhash64(rolled), F.lit(mean_lines)) == 0
-
-        total = F.size(lines)
-        inner = F.filter(F.sequence(F.lit(0), total - 1), lambda i: ends(i) & (i < total - 1))
-        stops = F.concat(F.transform(inner, lambda i: i + 1), F.array(total))
-        pairs = _let(stops, lambda s: F.transform(s, lambda stop, n: F.struct(F.when(n > 0, F.get(s, n - 1)).otherwise(0).alias("from_line"), stop.alias("to_line"))))
-        long = F.filter(pairs, lambda p: p.to_line - p.from_line >= min_lines)
-        return F.filter(
-            F.transform(long, lambda p: F.struct(p.from_line.alias("from_line"), p.to_line.alias("to_line"), F.array_join(F.slice(lines, p.from_line + 1, p.to_line - p.from_line), "\n").alias("content"))),
-            lambda chunk: F.trim(F.translate(chunk.content, "\n\t\r", "   ")) != "",
-        )
+        starts = F.when(F.size(lines) >= chunk_lines, F.sequence(F.lit(0), F.size(lines) - chunk_lines))
+        digest = lambda i: F.xxhash64(*(F.get(hashes, i + n) for n in range(chunk_lines))).alias("digest")
+        if not with_proof:
+            return F.transform(starts, lambda i: F.struct(i.alias("from_line"), digest(i)))
+        content = lambda i: F.concat_ws("\n", *(F.get(lines, i + n) for n in range(chunk_lines)))
+        filled = F.filter(starts, lambda i: reduce(or_, (F.ltrim(F.get(lines, i + n), F.lit(" \t\r")) != "" for n in range(chunk_lines))))
+        return F.transform(filled, lambda i: F.struct(i.alias("from_line"), digest(i), F.unhex(F.sha2(content(i), 256)).alias("proof")))
 
     return _let(F.split(text, "\n", -1), lambda lines: _let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: cut(lines, hashes)))
 
 
 def _without_lines(text: Column, removed: Column) -> Column:
-    """The text without the line ranges `removed`, given in ascending order."""
+    """The text without the line ranges `removed`, given in ascending order; they may overlap."""
 
     def kept(lines: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), F.transform(removed, lambda r: r.to_line))
         stops = F.concat(F.transform(removed, lambda r: r.from_line), F.array(F.size(lines)))
         ranges = F.arrays_zip(starts.alias("a"), stops.alias("b"))
-        return F.array_join(F.flatten(F.transform(ranges, lambda r: F.slice(lines, r["a"] + 1, r["b"] - r["a"]))), "\n")
+        return F.array_join(F.flatten(F.transform(ranges, lambda r: F.slice(lines, r["a"] + 1, F.greatest(r["b"] - r["a"], F.lit(0))))), "\n")
 
     return _let(F.split(text, "\n", -1), kept)
 
 
-def remove_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES, min_lines: int = MIN_LINES) -> DataFrame:
-    """The rows of `docs`, all columns, without line chunks whose first occurrence is elsewhere.
+def remove_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+    """The rows of `docs`, all columns, without blocks of `min_lines` lines or more that occur earlier.
 
-    The first occurrence is that in the smallest doc_id (rows without one come last), then the
-    smallest text hash, then the earliest line. Rows equal in doc_id and text are one document and
-    keep the same lines. Blank chunks and those of fewer than `min_lines` lines stay. A text may
-    become empty; null texts stay null.
+    The earliest occurrence is that in the smallest doc_id (rows without one come last), then the
+    smallest text hash, then the earliest line. Of every line that is removed, the earliest copy stays.
+    Rows equal in doc_id and text are one document and keep the same lines. Blank blocks stay. A text
+    may become empty; null texts stay null.
     """
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "from_line")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    found = texts.select("doc_id", "text_hash", F.inline(_chunks(F.col("text"), mean_lines, min_lines)))
-    marked = found.select("*", F.xxhash64("content").alias("digest"))
-    first = marked.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    found, marked = (texts.select("doc_id", "text_hash", F.inline(_chunks(F.col("text"), min_lines, proof))) for proof in (False, True))
+    first = found.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
     # Written first: a join of two plain inputs lets Spark split a chunk that very many documents have.
     first = freeze(first, docs.sparkSession, "repeated-chunks")
-    again = freeze(marked.join(first, "digest").withColumn("is_first", place == F.col("first")), docs.sparkSession, "line-chunks")
-    held = again.where("is_first").select("digest", F.col("content").alias("held")).distinct()
+    again = freeze(marked.join(first, "digest").withColumn("is_first", place == F.col("first")).drop("first", "copies"), docs.sparkSession, "line-chunks")
+    held = freeze(again.where("is_first").select("digest", F.col("proof").alias("held")).distinct(), docs.sparkSession, "first-chunks")
     removed = (
-        again.where("not is_first").join(held, "digest").where("content = held")
-        .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(F.struct("from_line", "to_line"))).alias("removed"))
+        again.where("not is_first").join(held, "digest").where("proof = held")
+        .groupBy("doc_id", "text_hash")
+        .agg(F.sort_array(F.collect_set(F.struct("from_line", (F.col("from_line") + min_lines).alias("to_line")))).alias("removed"))
         .select(F.col("doc_id").alias("id"), "text_hash", "removed")
     )
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"))

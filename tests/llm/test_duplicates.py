@@ -123,6 +123,18 @@ def test_repeated_line_blocks_go(spark):
         assert set(own[i].split("\n")) <= left and len(left & set(block.split("\n"))) < 20
 
 
+def test_short_repeated_line_blocks_go_whole(spark):
+    rng = random.Random(4)
+    rows, want = [], {}
+    for n in range(2, 42):
+        block, *own = ([sentence(rng, 5) for _ in range(k)] for k in (n, 3, 3, 3, 3))
+        rows += [(n, "\n".join(own[0] + block + own[1])), (100 + n, "\n".join(own[2] + block + own[3]))]
+        want |= {n: rows[-2][1], 100 + n: "\n".join(own[2] + own[3])}
+    rows.append((200, rows[0][1].split("\n")[3] + "\na single line stays"))
+    want[200] = rows[-1][1]
+    assert {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(docs(spark, rows)).collect()} == want
+
+
 def test_empty_tables(spark):
     none = docs(spark, [])
     for operator in (exact_dedup.exact_duplicates, simhash.near_duplicates, simhash.keep_one_of_each, passages.remove_repeated_passages, line_chunks.remove_repeated_chunks):
