@@ -1,7 +1,7 @@
 """Passages repeated across documents, found by hashing short units of text.
 
 A unit is a line, cut further at sentence ends into pieces of some words, because copied passages
-are often pasted into the middle of a line. Units are compared without regard to case and white
+are often pasted into the middle of a line. Short lines are joined. Units are compared without regard to case and white
 space. Of equal units the earliest stays, by doc_id and then by place in the text.
 """
 
@@ -21,28 +21,67 @@ from hearth.plans.workspace import freeze
 
 MIN_WORDS = 8
 _LINE = re.compile(r"[^\n]+")
-_SENTENCE_END = re.compile(r"[.!?](?=\s)")
+_SENTENCE_END = re.compile(r"[.!?](?=\s)|[。！？]")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 _UNITS = "doc_id long, text_hash long, from_char int, to_char int, high long, low long, again boolean"
 
 
+def _words(text: str) -> int:
+    """The number of words; in scripts without spaces, two characters count as one."""
+    return len(text.split()) + (0 if text.isascii() else len(_UNSPACED.findall(text)) // 2)
+
+
+def _joined(lines: list[tuple[int, int, int]], min_words: int) -> list[tuple[int, int]]:
+    """Spans of as few lines in a row as have `min_words` words, from every first and to every last line."""
+    found, total, stop = set(), 0, 0
+    for start, _, words in lines:
+        while stop < len(lines) and total < min_words:
+            total += lines[stop][2]
+            stop += 1
+        if total < min_words:
+            break
+        found.add((start, lines[stop - 1][1]))
+        total -= words
+    total = first = 0
+    for _, end, words in lines:
+        total += words
+        while total - lines[first][2] >= min_words:
+            total -= lines[first][2]
+            first += 1
+        if total >= min_words:
+            found.add((lines[first][0], end))
+    return sorted(found)
+
+
 def units(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
     """Character spans of the units of a text, in order.
 
     A line is cut at the first sentence end that leaves a piece of at least `min_words` words, and so
-    on; a shorter rest belongs to the piece before it. Lines of fewer words are not units.
+    on; a shorter rest belongs to the piece before it. Lines of fewer words are joined with such lines
+    next to them. These units overlap, so that a copied block of short lines has the same units
+    whatever surrounds it.
     """
+    size = _words if _UNSPACED.search(text) else lambda piece: len(piece.split())
     found: list[tuple[int, int]] = []
+    short: list[tuple[int, int, int]] = []
     for line in _LINE.finditer(text):
-        start, end, pieces = line.start(), line.end(), len(found)
+        start, end, pieces = line.start(), line.end(), []
         for stop in _SENTENCE_END.finditer(text, start, end):
-            if len(text[start : stop.end()].split()) >= min_words:
-                found.append((start, stop.end()))
+            if size(text[start : stop.end()]) >= min_words:
+                pieces.append((start, stop.end()))
                 start = stop.end()
-        if len(text[start:end].split()) >= min_words:
-            found.append((start, end))
-        elif len(found) > pieces:
-            found[-1] = (found[-1][0], end)
-    return found
+        words = size(text[start:end])
+        if words >= min_words:
+            pieces.append((start, end))
+        elif pieces:
+            pieces[-1] = (pieces[-1][0], end)
+        elif words:
+            short.append((start, end, words))
+        if pieces:
+            found += _joined(short, min_words) + pieces
+            short = []
+    return found + _joined(short, min_words)
 
 
 def _digests(text: str, spans: list[tuple[int, int]]) -> list[bytes]:
@@ -113,6 +152,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
         repeated.groupBy("doc_id", "text_hash")
         .agg(F.sort_array(F.collect_set(F.struct("from_char", "to_char", F.nullif("kept_in", last).alias("kept_in")))).alias("removed"))
     )
+    # Where units overlap, the later one begins at the end of the one before.
+    begin = lambda r, i: F.greatest(r.from_char, F.coalesce(F.get("removed", i - 1).to_char, F.lit(0)))
+    removed = removed.withColumn("removed", F.transform("removed", lambda r, i: r.withField("from_char", begin(r, i))))
     none = F.array().cast("array<struct<from_char:int,to_char:int,kept_in:bigint>>")
     joined = texts.join(removed, ["doc_id", "text_hash"], "left").withColumn("removed", F.coalesce("removed", none))
     without = F.pandas_udf(_without, "string")

@@ -108,6 +108,18 @@ def test_repeated_passages_go_and_offsets_stay(spark):
     assert all("short line" in got[i].text for i in range(4))
 
 
+def test_repeated_short_lines_and_unspaced_text_go(spark):
+    rng = random.Random(6)
+    lines = lambda n: "\n".join(sentence(rng, rng.randint(1, 4)) for _ in range(n))
+    verse, own = lines(30), [lines(5) for _ in range(4)]
+    chinese = "这条河从山里流出来，经过三个村子，最后流进大海。"
+    rows = [(1, f"{own[0]}\n{verse}\n{own[1]}"), (2, f"{own[2]}\n{verse}\n{own[3]}"), (3, f"他说：\n{chinese}"), (4, f"{chinese}\n她笑了。")]
+    got = {r.doc_id: r for r in passages.remove_repeated_passages(docs(spark, rows)).collect()}
+    assert got[1].text == rows[0][1] and got[3].text == rows[2][1]
+    assert got[2].text.split() == f"{own[2]} {own[3]}".split() and got[4].text == "\n她笑了。"
+    assert all(a.to_char <= b.from_char for a, b in zip(got[2].removed, got[2].removed[1:]))
+
+
 def test_repeated_line_blocks_go(spark):
     rng = random.Random(3)
     block = "\n".join(sentence(rng, 5) for _ in range(40))
