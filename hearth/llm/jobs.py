@@ -7,14 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import conversations, decontamination, exact_dedup, line_chunks, mixing, passages, quality, simhash, warc
+from hearth.llm import conversations, decontamination, exact_dedup, line_chunks, mixing, passages, quality, ranked_search, secret_scan, simhash, spelling_variants, warc
 from hearth.llm import token_files as packed
+from hearth.plans.workspace import run_folder
 from hearth.sources.tables import read_table
 
 # The largest source is held to a tenth of the text, two trusted ones are raised.
 SOURCE_WEIGHTS = {"src0": 0.1, "src1": 0.1, "src2": 0.1}
 OTHER_SOURCES = 0.7
 
+# The kinds of secret whose findings are also counted and digested on their own.
+COUNTED_SECRETS = ("assign", "access", "hex")
+
 
 def default_tokenizer() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
@@ -80,3 +84,30 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy that stays and the size of its group of equal texts."""
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def secrets_in_documents(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Every document with the secrets in it: counts per kind, all spans, and a digest of the counted kinds' spans.
+
+    With a lasting `ledger` folder only texts and rules that it doesn't know are scanned.
+    """
+    found = secret_scan.scan_versions(read_table(spark, folder, "documents"), ledger or f"{run_folder(spark, 'secrets')}/ledger")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda f: f["kind"].isin(*kinds))
+
+    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in COUNTED_SECRETS]
+    digest = F.sha2(secret_scan.spans_text(of_kinds(*COUNTED_SECRETS)), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, secret_scan.spans_text(F.col("findings")).alias("spans"))
+
+
+def documents_like_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item, the 50 documents that rank highest for its words."""
+    index = ranked_search.build_index(read_table(spark, folder, "documents"))
+    items = read_table(spark, folder, "benchmark").withColumnRenamed("item_id", "query_id")
+    return ranked_search.search(index, items).withColumnRenamed("query_id", "item_id")
+
+
+def spelling_variants_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every longer word that the documents repeat, with the usual form that it is a variant of."""
+    return spelling_variants.spelling_variants(read_table(spark, folder, "documents"))
