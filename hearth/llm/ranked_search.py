@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -30,15 +31,19 @@ TOP = 50
 POSTINGS_PER_ROW = 400_000
 # Queries are sent to the tasks in blocks of about this many terms.
 QUERY_TERMS_AT_ONCE = 1_000_000
+# Documents whose words are counted at a time.
+_DOCS_AT_ONCE = 1000
 # Stands for a missing document id: such documents come last among equals.
 NO_ID = (1 << 63) - 1
 
 # ASCII letters become small, other ASCII characters but digits separate terms.
 _FOLD = bytes(ord(chr(b).lower()) if b > 127 or chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
+# Terms hold no spaces, so a list of terms is one string with spaces between them.
 _INDEX_ROW = (
-    "m long, docs array<long>, terms array<string>, doc_counts array<int>, "
+    "m long, docs array<long>, terms string, doc_counts array<int>, "
     "group_terms array<int>, group_tfs array<int>, group_ends array<int>, members array<int>"
 )
+_FOUND = "query long, doc long, score long"
 
 
 class Index(NamedTuple):
@@ -59,33 +64,38 @@ def _offsets(sizes: list[int]) -> np.ndarray:
 
 
 def term_counts(rows: DataFrame) -> DataFrame:
-    """id, n (terms with repeats), terms (distinct) and tfs, for `rows` of an id and a text."""
+    """id, n (terms with repeats), terms (distinct, one string) and tfs, for `rows` of an id and a text."""
+
+    def of_docs(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        counts = [Counter(terms_of(text.as_py())) for text in texts]
+        terms = pa.array([b" ".join(c) for c in counts], pa.binary()).cast(pa.string())
+        tfs = pa.array([tf for c in counts for tf in c.values()], pa.int32())
+        tfs = pa.ListArray.from_arrays(pa.array(_offsets([len(c) for c in counts]), pa.int32()), tfs)
+        return pa.RecordBatch.from_arrays([ids, pa.array([c.total() for c in counts], pa.int64()), terms, tfs], ["id", "n", "terms", "tfs"])
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [Counter(terms_of(text.as_py())) for text in batch.column(1)]
-            ends = pa.array(_offsets([len(c) for c in counts]), pa.int32())
-            terms = pa.array([t for c in counts for t in c], pa.binary()).cast(pa.string())
-            tfs = pa.array([tf for c in counts for tf in c.values()], pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([c.total() for c in counts], pa.int64()),
-                 pa.ListArray.from_arrays(ends, terms), pa.ListArray.from_arrays(ends, tfs)],
-                ["id", "n", "terms", "tfs"],
-            )
+            for at in range(0, batch.num_rows, _DOCS_AT_ONCE):
+                yield of_docs(*batch.slice(at, _DOCS_AT_ONCE).columns)
+
+    return rows.mapInArrow(of_batches, "id long, n long, terms string, tfs array<int>")
 
-    return rows.mapInArrow(of_batches, "id long, n long, terms array<string>, tfs array<int>")
 
+def _terms(joined: pa.Array) -> pa.Array:
+    """All terms of the strings of joined terms, in order."""
+    return pc.split_pattern(joined, " ").flatten()
 
-def _stratum(m: int, docs: pa.Array, sizes: np.ndarray, terms: pa.Array, tfs: pa.Array) -> dict:
-    """One index row: postings sorted by term and tf, as positions in `docs`."""
+
+def _stratum(docs: pa.Array, sizes: np.ndarray, terms: pa.Array, tfs: pa.Array) -> tuple[str, dict[str, np.ndarray]]:
+    """An index row's terms and lists: postings sorted by term and tf, as positions in `docs`."""
     coded = terms.dictionary_encode()
     code, tf = coded.indices.to_numpy(), tfs.to_numpy()
     doc = np.repeat(np.arange(len(docs), dtype=np.int32), sizes)
     order = np.lexsort((tf, code))
     code, tf = code[order], tf[order]
     starts = np.flatnonzero(np.append(True, (np.diff(code) != 0) | (np.diff(tf) != 0)))
-    return {
-        "m": m, "docs": docs.to_numpy(), "terms": coded.dictionary, "doc_counts": np.bincount(code).astype(np.int32),
+    return " ".join(coded.dictionary.to_pylist()), {
+        "docs": docs.to_numpy(), "doc_counts": np.bincount(code).astype(np.int32),
         "group_terms": code[starts], "group_tfs": tf[starts],
         "group_ends": np.append(starts[1:], len(code)).astype(np.int32), "members": doc[order],
     }
@@ -98,20 +108,16 @@ def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def closed() -> pa.RecordBatch:
         rows = pa.Table.from_batches(parts).combine_chunks()
         docs, terms, tfs = (rows.column(name).combine_chunks() for name in ("id", "terms", "tfs"))
-        row = _stratum(open_m, docs, pc.list_value_length(terms).to_numpy(), terms.flatten(), tfs.flatten())
-        return pa.RecordBatch.from_arrays(
-            [pa.array([row["m"]], pa.int64())] + [
-                pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v if isinstance(v, pa.Array) else pa.array(v))
-                for name, v in row.items() if name != "m"
-            ],
-            list(row),
-        )
+        joined, lists = _stratum(docs, pc.list_value_length(tfs).to_numpy(), _terms(terms), tfs.flatten())
+        row = {"m": pa.array([open_m], pa.int64()), "docs": None, "terms": pa.array([joined])}
+        row |= {name: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v)) for name, v in lists.items()}
+        return pa.RecordBatch.from_pydict(row)
 
     for batch in batches:
         if not batch.num_rows:
             continue
         ms = batch.column("m").to_numpy()
-        ends = np.cumsum(pc.list_value_length(batch.column("terms")).to_numpy())
+        ends = np.cumsum(pc.list_value_length(batch.column("tfs")).to_numpy())
         at = 0
         while at < len(ms):
             if parts and (ms[at] != open_m or postings >= POSTINGS_PER_ROW):
@@ -140,16 +146,20 @@ def build_index(docs: DataFrame) -> Index:
     if not documents:
         return Index(spark.createDataFrame([], _INDEX_ROW), 0, 0)
     m = F.lit(50) + F.expr(f"(50 * n * {documents}L) div {total}L")
-    # The id in the key spreads a length that very many documents have over several tasks.
-    placed = counted.select(m.alias("m"), "id", "terms", "tfs").repartitionByRange("m", "id").sortWithinPartitions("m")
+    placed = counted.select(m.alias("m"), "id", "terms", "tfs")
+    # A stratum with very many postings is dealt out in parts, to several tasks.
+    parts = F.ceil(F.sum(F.size("tfs")) / POSTINGS_PER_ROW).cast("int").alias("parts")
+    parted = placed.join(freeze(placed.groupBy("m").agg(parts), spark, "strata"), "m")
+    own = F.pmod(F.xxhash64("id"), F.col("parts")).alias("part")
+    placed = parted.select("m", own, "id", "terms", "tfs").repartition("m", "part").sortWithinPartitions("m")
     return Index(freeze(placed.mapInArrow(_build, _INDEX_ROW), spark, "length-index"), documents, total)
 
 
 def weighted_queries(index: Index, queries: DataFrame) -> DataFrame:
     """query, term and weight, for each distinct term of each query (query_id, text) that the index has."""
     asked = term_counts(queries.select(F.col("query_id").cast("long"), "text"))
-    asked = freeze(asked.select(F.col("id").alias("query"), F.explode("terms").alias("term")).distinct(), queries.sparkSession, "query-terms")
-    held = index.strata.select(F.inline(F.arrays_zip("terms", "doc_counts"))).withColumnRenamed("terms", "term")
+    asked = freeze(asked.select(F.col("id").alias("query"), F.explode(F.split("terms", " ")).alias("term")).where("term <> ''").distinct(), queries.sparkSession, "query-terms")
+    held = index.strata.select(F.inline(F.arrays_zip(F.split("terms", " ").alias("term"), "doc_counts")))
     held = held.join(asked.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.sum("doc_counts").alias("df"))
     weight = F.floor(1000 * F.log(F.lit(2.0 * index.documents + 2) / (2 * F.col("df") + 1)))
     return asked.join(held, "term").select("query", "term", weight.cast("long").alias("weight"))
@@ -195,9 +205,9 @@ class _Stratum:
         tfs, ends = values("group_tfs").to_numpy().astype(np.int64), values("group_ends").to_numpy()
         impact = (1_000_000_000 * tfs) // (1000 * tfs + 20 * row.column("m")[0].as_py())
         self.docs, self.members = values("docs").to_numpy(), values("members").to_numpy()
-        self.impact = np.repeat(impact, np.diff(ends, prepend=0)).astype(np.float64)
+        self.impact = np.repeat(impact.astype(np.int32), np.diff(ends, prepend=0))
         to = np.cumsum(values("doc_counts").to_numpy())
-        place = pc.index_in(block.vocabulary, values("terms")).fill_null(-1).to_numpy()
+        place = pc.index_in(block.vocabulary, _terms(row.column("terms"))).fill_null(-1).to_numpy()
         held = place >= 0
         # Where each of the block's terms has its postings here, and the most that it can add.
         self.end = np.where(held, to[place], 0)
@@ -249,11 +259,12 @@ def search(index: Index, queries: DataFrame, k: int = TOP) -> DataFrame:
     spark = queries.sparkSession
     asked = freeze(weighted_queries(index, queries), spark, "weighted-queries")
     blocks = -(-asked.count() // QUERY_TERMS_AT_ONCE)
-    found = spark.createDataFrame([], "query long, doc long, score long")
+    found = []
     for number in range(blocks):
         block = _Block(asked.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == number).toPandas().astype({"query": "Int64"}))
         if len(block.queries):
-            found = found.union(index.strata.mapInArrow(_searching(block, k), found.schema))
+            found.append(index.strata.mapInArrow(_searching(block, k), _FOUND))
+    found = reduce(DataFrame.union, found or [spark.createDataFrame([], _FOUND)])
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc"))
     ranked = found.withColumn("rank", rank).where(F.col("rank") <= k)
     return ranked.select(F.col("query").alias("query_id"), "rank", F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "score")
