@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearth.operators import clean
-from hearth.plans.workspace import run_folder
+from hearth.functions import rules
+from hearth.operators import clean, impute
+from hearth.plans.workspace import freeze, run_folder
 from hearth.schema import BATCH_SCHEMA, DATA_COLUMNS
 from hearth.sinks.parquet import overwrite_partitions, write_new_folder
 from hearth.sources import inbox
@@ -95,6 +96,17 @@ def clean_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Inbox(spark, tables_dir).cleaned()
 
 
+def clean_with_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every batch file cleaned alone, with missing cells filled in instead of their rows dropped.
+
+    Each file is deduplicated first. A missing cell takes the usual valid value of its column in the
+    file; a missing diagnosis is not guessed. Rows that still miss a value or break a rule go. `filled`
+    lists the filled columns; rows without any are exactly those of `clean_records`.
+    """
+    rows = clean.dedup_rows(Inbox(spark, tables_dir).typed().drop("line_no"))
+    return impute.fill_missing(freeze(rows, spark, "distinct-rows")).where(rules.is_clean())
+
+
 def clean_whole_inbox_as_one_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """All pending files cleaned together as one batch, written as Parquet and read back."""
     box = Inbox(spark, tables_dir)
