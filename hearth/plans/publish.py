@@ -1,9 +1,10 @@
 """The daily job: ingest pending batch files, stage them, publish them, record progress.
 
 State lives in a `Store`: a staging area and a published table (Parquet partitioned by batch_id)
-plus an append-only ledger. Progress is recorded only after the data it describes is written, and
-every batch write replaces its own batch partitions, so a run replayed after a crash rewrites the
-same partitions instead of adding rows, and a rerun finds nothing pending.
+plus an append-only ledger. Progress is recorded only after the data it describes is written. A run
+that finds batches staged completely by a run that stopped adopts them as they lie; batches that were
+staged only in part are not visible and are cleaned again. Runs claim their files first, so two runs
+at once publish every batch once, and a rerun finds nothing pending.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from pyspark.sql import types as T
 from hearth.operators import clean
 from hearth.operators.ordinal import positions_in_order, range_tagged
 from hearth.plans import ledger as L
+from hearth.plans.claims import CLAIM_HOURS, Claims
 from hearth.plans.cleaning import Inbox
-from hearth.plans.workspace import exists, freeze, move, run_folder
+from hearth.plans.workspace import exists, freeze, list_files, move, run_folder
 from hearth.schema import (
     DATA_COLUMNS,
     INBOX_FOLDER,
@@ -48,48 +50,84 @@ DAILY_RUNS = (
 STAGED_FILE_SCHEMA = T.StructType([f for f in PUBLISHED_SCHEMA.fields if f.name != "batch_id"])
 
 
+# Batches whose staging write has ended: the staged run they lie in, their file and the label of their rows.
+COMPLETE_SCHEMA = "run string, path string, batch_id string, run_label string"
+_FIRST_ENTRIES = "entries=first"
+
+
 class Store:
-    """Staging area, published table and ledger under one root folder."""
+    """Staging area, published table and ledger under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Each run stages into a folder of its own. A table beside the staging area names the batches that
+    are complete there; everything else in it is left over from a write that stopped.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, claim_hours: float = CLAIM_HOURS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.staging = f"{self.root}/staging"
+        self.complete_path = f"{self.root}/complete"
         self.published_path = f"{self.root}/published"
         self.ledger_path = f"{self.root}/ledger"
+        self.claims = Claims(spark, f"{self.root}/claims", claim_hours)
 
     @classmethod
     def seeded(cls, spark: SparkSession, published: DataFrame | None, ledger: DataFrame, root: str | None = None) -> "Store":
         """The store at `root`; a new one starts with the given published table and ledger.
 
-        Jobs that never read or write the published table pass None for it.
+        Jobs that never read or write the published table pass None for it; the first job that needs
+        it fills it. A fill that stopped half-way is done again.
         """
         store = cls(spark, root or run_folder(spark, "store"))
-        if exists(spark, store.ledger_path):
-            return store
-        if published is not None:
-            overwrite_partitions(published.select(*PUBLISHED_COLUMNS), store.published_path)
-        ledger.select(*LEDGER_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(store.ledger_path)
+        if published is not None and not exists(spark, f"{store.published_path}/_SUCCESS"):
+            rows = published.select(*PUBLISHED_COLUMNS).hint("rebalance", "batch_id")
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(store.published_path)
+        first = f"{store.ledger_path}/{_FIRST_ENTRIES}"
+        if not exists(spark, f"{first}/_SUCCESS"):
+            ledger.select(*LEDGER_SCHEMA.fieldNames()).write.mode("overwrite").parquet(first)
         return store
 
     def published(self) -> DataFrame:
         return read_published(self.spark, self.published_path)
 
     def ledger(self) -> DataFrame:
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).select(*LEDGER_SCHEMA.fieldNames())
 
-    def stage(self, rows: DataFrame) -> str:
-        """Write cleaned rows as a run of their own in the staging area; returns the run's folder."""
-        folder = f"{self.staging}/run={uuid.uuid4().hex[:12]}"
-        overwrite_partitions(rows, folder)
-        return folder
+    def stage(self, rows: DataFrame, files: DataFrame, run: str) -> None:
+        """Write cleaned `rows` of `files` (path, batch_id, run_label) as part of the staged run `run`.
 
-    def retire(self, folder: str) -> None:
+        Staging a batch again replaces it. Its files count as complete, also those without rows, once
+        all rows are written.
+        """
+        files = freeze(files.select(F.lit(run).alias("run"), "path", "batch_id", "run_label"), self.spark, "staged-files")
+        overwrite_partitions(rows.select(*PUBLISHED_COLUMNS), f"{self.staging}/run={run}")
+        files.write.parquet(f"{self.complete_path}/written={uuid.uuid4().hex[:12]}")
+
+    def complete(self, pending: bool = True) -> DataFrame:
+        """The batches that were staged completely; by default only in runs that aren't retired."""
+        if not exists(self.spark, f"{self.complete_path}/written=*/_SUCCESS"):
+            return self.spark.createDataFrame([], COMPLETE_SCHEMA)
+        found = self.spark.read.schema(COMPLETE_SCHEMA).parquet(self.complete_path).drop("written").distinct()
+        if not pending:
+            return found
+        return found.where(F.col("run").isin([n.removeprefix("run=") for n in list_files(self.spark, f"{self.staging}/run=*")]))
+
+    def staged(self) -> DataFrame:
+        """Rows of all completely staged batches outside `processed`, with the run that staged them."""
+        if not exists(self.spark, f"{self.staging}/run=*"):
+            return self.spark.createDataFrame([], PUBLISHED_SCHEMA).withColumn("run", F.lit(""))
+        schema = T.StructType([*PUBLISHED_SCHEMA.fields, T.StructField("run", T.StringType())])
+        rows = self.spark.read.option("basePath", self.staging).schema(schema).parquet(f"{self.staging}/run=*")
+        return rows.join(self.complete().select("run", "batch_id"), ["run", "batch_id"], "left_semi").select("run", *PUBLISHED_COLUMNS)
+
+    def retire(self, run: str) -> None:
         """Move a staged run to `processed`, where later scans pass it over."""
-        move(self.spark, folder, f"{self.staging}/processed/{folder.rpartition('/')[2]}")
+        if not move(self.spark, f"{self.staging}/run={run}", f"{self.staging}/processed/run={run}"):
+            move(self.spark, f"{self.staging}/run={run}", f"{self.staging}/processed/again={uuid.uuid4().hex[:12]}/run={run}")
 
     def append_ledger(self, entries: DataFrame) -> None:
-        entries.select(*LEDGER_SCHEMA.fieldNames()).write.mode("append").parquet(self.ledger_path)
+        """Add entries as a folder of their own, so that two runs can do so at once."""
+        entries.select(*LEDGER_SCHEMA.fieldNames()).write.parquet(f"{self.ledger_path}/entries={uuid.uuid4().hex[:12]}")
 
 
 class Landing(Inbox):
@@ -118,20 +156,24 @@ def new_entries(
     ledger: DataFrame,
     run_label: str | None,
     now: dt.datetime,
-    stages: tuple[str, ...] = ("ingest", "publish"),
+    stages: tuple[str, ...] | F.Column = ("ingest", "publish"),
+    claim: int = 0,
 ) -> DataFrame:
     """Ledger entries for `batches` (path, batch_id[, run_label]): one per stage, ids above all existing.
 
     Ids need only be distinct and greater than every existing id, so each file takes a block of
-    one id per stage starting at a unique, increasing row id: no sort, no single task. A
-    `run_label` column in `batches` overrides the run label.
+    two ids starting at a unique, increasing row id: no sort, no single task. A
+    `run_label` column in `batches` overrides the run label. Runs that overlap pass their claim's
+    number, which sets their ids apart.
     """
-    top = ledger.agg(F.coalesce(F.max("entry_id"), F.lit(0)).alias("_top")).first()["_top"]
+    top = ledger.agg(F.coalesce(F.max("entry_id"), F.lit(0)).alias("_top")).first()["_top"] + (claim % 16 << 44)
     label = F.col("run_label") if "run_label" in batches.columns else F.lit(run_label)
-    files = batches.select("path", "batch_id", label.alias("_label"), F.monotonically_increasing_id().alias("_file"))
-    rows = files.select("*", F.posexplode(F.array(*[F.lit(s) for s in stages])).alias("_stage", "stage"))
+    own = [stages.alias("_stages")] if isinstance(stages, F.Column) else []
+    files = batches.select("path", "batch_id", label.alias("_label"), F.monotonically_increasing_id().alias("_file"), *own)
+    of_file = F.col("_stages") if own else F.array(*[F.lit(s) for s in stages])
+    rows = files.select("*", F.posexplode(of_file).alias("_stage", "stage"))
     return rows.select(
-        (F.lit(top) + 1 + F.col("_file") * len(stages) + F.col("_stage")).cast("long").alias("entry_id"),
+        (F.lit(top) + 1 + F.col("_file") * 2 + F.col("_stage")).cast("long").alias("entry_id"),
         "stage",
         F.when(F.col("stage") == "ingest", F.concat(F.lit(INBOX_FOLDER + "/"), inbox.name_of(F.col("path")))).alias("path"),
         "batch_id",
@@ -196,26 +238,40 @@ def publish_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged.where(~F.col("published")).select("batch_id", "run_label", "ingested_at")
 
 
-def scan_pending(spark: SparkSession, staging: str) -> DataFrame:
-    """Rows of every staged run outside `processed`, with batch_id from the partition folders."""
-    if not exists(spark, f"{staging}/run=*"):
-        return spark.createDataFrame([], PUBLISHED_SCHEMA)
-    runs = spark.read.option("basePath", staging).schema(PUBLISHED_SCHEMA).parquet(f"{staging}/run=*")
-    return runs.select(*PUBLISHED_COLUMNS)
+def restage(box: Inbox, store: Store, staged: DataFrame, run: str) -> None:
+    """Clean and stage those of the batches `staged` (path, batch_id, run_label) that the store doesn't hold."""
+    missing = freeze(staged.join(store.complete(pending=False).select("batch_id"), "batch_id", "left_anti"), box.spark, "to-stage")
+    if not missing.isEmpty():
+        store.stage(staged_rows(box, missing), missing, run)
 
 
-def publish_staged(store: Store, folder: str, batches: DataFrame, run_label: str, now: dt.datetime) -> DataFrame:
-    """Copy a staged run into the published table, record its `batches` (batch_id), retire it.
+def publish_staged(store: Store, batches: DataFrame, run_label: str, now: dt.datetime, claim: int = 0) -> DataFrame:
+    """Copy staged `batches` (batch_id) into the published table, record them, retire their runs.
 
-    Each copied batch replaces its own partition of the published table, so copying a batch again
-    never doubles it. Publish entries are appended only after the copy, also for batches of which
-    no row was left. Returns the rows copied.
+    A batch that the table or a publish entry has already is not copied. Partitions are copied whole or
+    not at all, so a copy that stopped goes on where it ended. Entries are added only after the copy,
+    also for batches without a row: a publish entry with `run_label`, and an ingest entry with the
+    staged rows' label, each unless there is one. Returns the rows copied.
     """
-    overwrite_partitions(read_published(store.spark, folder), store.published_path)
-    named = batches.select(F.lit(None).cast("string").alias("path"), "batch_id")
-    store.append_ledger(new_entries(named, store.ledger(), run_label, now, stages=("publish",)))
-    store.retire(folder)
-    return store.published().join(batches.select("batch_id"), "batch_id", "left_semi").select(*PUBLISHED_COLUMNS)
+    spark, ledger = store.spark, store.ledger()
+    chosen = store.complete().join(batches.select("batch_id").distinct(), "batch_id", "left_semi")
+    # If two runs staged a batch, one of them counts.
+    chosen = chosen.groupBy("batch_id").agg(F.min(F.struct("run", "path", "run_label")).alias("of")).select("batch_id", "of.*")
+    recorded = L.publish_entries(ledger).select("batch_id").distinct().withColumn("recorded", F.lit(True))
+    held = L.published_batches(store.published()).withColumn("held", F.lit(True))
+    ingested = inbox.ingest_paths(ledger).select(F.col("path").alias("source"), F.lit(True).alias("ingested"))
+    source = F.concat(F.lit(f"{INBOX_FOLDER}/"), inbox.name_of(F.col("path")))
+    chosen = chosen.withColumn("source", source).join(recorded, "batch_id", "left").join(held, "batch_id", "left").join(ingested, "source", "left")
+    chosen = freeze(chosen, spark, "to-publish")
+    fresh = chosen.where("recorded is null and held is null").select("run", "batch_id")
+    rows = store.staged().join(fresh, ["run", "batch_id"], "left_semi").select(*PUBLISHED_COLUMNS)
+    overwrite_partitions(rows, store.published_path)
+    missing = F.array_compact(F.array(F.when(F.isnull("ingested"), F.lit("ingest")), F.when(F.isnull("recorded"), F.lit("publish"))))
+    entries = new_entries(chosen, ledger, None, now, missing, claim)
+    store.append_ledger(entries.withColumn("run_label", F.when(F.col("stage") == "publish", F.lit(run_label)).otherwise(F.col("run_label"))))
+    for run in [row.run for row in chosen.select("run").distinct().collect()]:
+        store.retire(run)
+    return store.published().join(fresh, "batch_id", "left_semi").select(*PUBLISHED_COLUMNS)
 
 
 def publish_pending(
@@ -223,32 +279,35 @@ def publish_pending(
 ) -> DataFrame:
     """Publish staged batches that were ingested but never published, and only those.
 
-    Their cleaned rows are staged, copied into the published table batch by batch, recorded with a
-    publish entry per batch and moved to `processed` in staging. Returns the rows added.
+    Batches that lie in the store's staging area are copied from there; rows of others are cleaned
+    again first. Each gets a publish entry, and its staged run moves to `processed`. Returns the rows added.
     """
     box = Inbox(spark, tables_dir)
     store = Store.seeded(spark, box.tables.published_rows, box.ledger, store_root)
     staged = freeze(staged_batches(box.files, store.ledger(), store.published()).where(~F.col("published")), spark, "unpublished")
-    return publish_staged(store, store.stage(staged_rows(box, staged)), staged, run_label, now)
+    restage(box, store, staged, f"restaged_{run_label}")
+    return publish_staged(store, staged, run_label, now)
 
 
 def parquet_scan_pending(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """Stage every staged batch (published ones under `processed`), then scan what is still pending."""
+    """Rows of the staged batches that wait for publishing, with batch_id from their folders.
+
+    Staged batches that the store doesn't hold yet are staged first, published ones under `processed`.
+    """
     box = Inbox(spark, tables_dir)
-    store = Store(spark, store_root or run_folder(spark, "store"))
-    staged = staged_batches(box.files, box.ledger, box.tables.published_rows)
-    rows = staged_rows(box, staged).join(staged.select("batch_id", "published"), "batch_id")
-    store.stage(rows.where(~F.col("published")).drop("published"))
-    store.retire(store.stage(rows.where(F.col("published")).drop("published")))
-    return scan_pending(spark, store.staging)
+    store = Store.seeded(spark, None, box.ledger, store_root)
+    staged = freeze(staged_batches(box.files, store.ledger(), box.tables.published_rows), spark, "staged")
+    restage(box, store, staged.where("not published"), "waiting")
+    restage(box, store, staged.where("published"), "published")
+    store.retire("published")
+    return store.staged().select(*PUBLISHED_COLUMNS)
 
 
 def publish_parquet(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """The published table after copying every pending staged batch into it."""
     box = Inbox(spark, tables_dir)
     store = Store.seeded(spark, box.tables.published_rows, box.ledger, store_root)
-    staged = freeze(staged_batches(box.files, store.ledger(), store.published()).where(~F.col("published")), spark, "unpublished")
-    publish_staged(store, store.stage(staged_rows(box, staged)), staged, DEFAULT_RUN, DEFAULT_NOW)
+    publish_pending(spark, tables_dir, store.root)
     return store.published()
 
 
@@ -256,23 +315,33 @@ def publish_parquet(spark: SparkSession, tables_dir: str, store_root: str | None
 # Ingest: pending files are cleaned, staged, and recorded.
 
 
+def stage_pending(landing: Landing, files: DataFrame, run_label: str) -> None:
+    """Clean and stage `files` (path, batch_id), but for those that a run staged completely before it stopped."""
+    known = landing.store.complete().select("path")
+    files = freeze(files.join(known, "path", "left_anti").withColumn("run_label", F.lit(run_label)), landing.spark, "to-clean")
+    if not files.isEmpty():
+        landing.store.stage(labelled(landing.cleaned(files.select("path")), run_label), files, run_label)
+
+
 def ingest_pending(landing: Landing, run_label: str, now: dt.datetime) -> DataFrame:
     """Clean every pending file alone, stage it, then record an ingest entry per file.
 
     Returns one row per ingested file: path, batch_id, rows_out (cleaned rows, possibly 0), run_label.
+    Files that another run holds are left to it.
     """
     spark, store = landing.spark, landing.store
-    files = freeze(landing.pending().select("path", "batch_id"), spark, "pending")
-    if files.isEmpty():
-        log.info("no pending batch file")
-        return spark.createDataFrame([], "path string, batch_id string, rows_out bigint, run_label string")
-    cleaned = labelled(landing.cleaned(files.select("path")), run_label)
-    folder = store.stage(cleaned)
-    store.append_ledger(new_entries(files, store.ledger(), run_label, now, ("ingest",)))
-    counts = read_published(spark, folder).groupBy("batch_id").agg(F.count(F.lit(1)).alias("_n"))
-    return files.join(counts, "batch_id", "left").select(
-        "path", "batch_id", F.coalesce("_n", F.lit(0)).cast("long").alias("rows_out"), F.lit(run_label).alias("run_label")
-    )
+    claim, files = store.claims.take(landing.pending, run_label)
+    try:
+        if files.isEmpty():
+            log.info("no pending batch file")
+            return spark.createDataFrame([], "path string, batch_id string, rows_out bigint, run_label string")
+        stage_pending(landing, files, run_label)
+        staged = freeze(store.complete().join(files.select("path"), "path", "left_semi"), spark, "ingested")
+        store.append_ledger(new_entries(staged.select("path", "batch_id", "run_label"), store.ledger(), None, now, ("ingest",), claim))
+    finally:
+        store.claims.release(claim)
+    counts = store.staged().groupBy("run", "batch_id").agg(F.count(F.lit(1)).alias("_n"))
+    return staged.join(counts, ["run", "batch_id"], "left").select("path", "batch_id", F.coalesce("_n", F.lit(0)).cast("long").alias("rows_out"), "run_label")
 
 
 def ingest_once(
@@ -288,24 +357,19 @@ def clean_and_publish_run(landing: Landing, run_label: str, now: dt.datetime) ->
     """One daily run: stage every pending file, publish the new batches, then record both stages.
 
     A batch whose batch_id is already published or has a publish entry is staged but not copied.
-    With no pending file nothing changes. Returns the published table after the run.
+    Files that another run holds are left to it; what a stopped run staged completely is published as
+    it lies. With no pending file nothing changes. Returns the published table after the run.
     """
-    spark, store = landing.spark, landing.store
-    files = freeze(landing.pending().select("path", "batch_id"), spark, "pending")
-    if files.isEmpty():
-        log.info("no pending batch file")
-        return store.published()
-    ledger = store.ledger()
-    done = (
-        L.publish_entries(ledger).select("batch_id")
-        .unionByName(L.published_batches(store.published()))
-        .distinct()
-    )
-    fresh = freeze(files.join(done, "batch_id", "left_anti").select("batch_id"), spark, "fresh")
-    folder = store.stage(labelled(landing.cleaned(files.select("path")), run_label))
-    overwrite_partitions(read_published(spark, folder).join(fresh, "batch_id", "left_semi"), store.published_path)
-    store.append_ledger(new_entries(files, ledger, run_label, now))
-    store.retire(folder)
+    store = landing.store
+    claim, files = store.claims.take(landing.pending, run_label)
+    try:
+        if files.isEmpty():
+            log.info("no pending batch file")
+        else:
+            stage_pending(landing, files, run_label)
+            publish_staged(store, files, run_label, now, claim)
+    finally:
+        store.claims.release(claim)
     return store.published()
 
 

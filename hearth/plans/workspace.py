@@ -6,8 +6,10 @@ Every job run gets a fresh folder under the shared folder the cluster names in
 
 from __future__ import annotations
 
+import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -45,6 +47,40 @@ def move(spark: SparkSession, source: str, target: str) -> bool:
     return bool(fs.rename(src, dst))
 
 
+def list_files(spark: SparkSession, pattern: str) -> dict[str, float]:
+    """Names of the files and folders that match `pattern`, with the time of their last change in seconds."""
+    hpath, fs = _fs(spark, pattern)
+    return {f.getPath().getName(): f.getModificationTime() / 1000 for f in fs.globStatus(hpath) or []}
+
+
+def create_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file; False if it exists already."""
+    hpath, fs = _fs(spark, path)
+    try:
+        out = fs.create(hpath, False)
+    except Py4JJavaError:
+        if fs.exists(hpath):
+            return False
+        raise
+    out.write(bytearray(text.encode()))
+    out.close()
+    return True
+
+
+def read_small(spark: SparkSession, path: str) -> str:
+    """Text of a small file that another run may just be writing: waits a few seconds while it is empty."""
+    hpath, fs = _fs(spark, path)
+    for _ in range(10):
+        size = fs.getFileStatus(hpath).getLen()
+        if size:
+            stream = fs.open(hpath)
+            text = bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
+            stream.close()
+            return text
+        time.sleep(0.5)
+    return ""
+
+
 def freeze(df, spark: SparkSession, job: str):
     """Write `df` to a new folder under the checkpoint root and read it back.
 

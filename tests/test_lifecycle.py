@@ -33,14 +33,11 @@ def test_ingest_once_then_nothing(spark, small):
 
 
 def test_publish_twice_does_not_double(spark, small):
-    box = Inbox(spark, small)
-    store = Store.seeded(spark, box.tables.published_rows, box.ledger)
-    staged = publish.staged_batches(box.files, box.ledger, box.tables.published_rows).where(~F.col("published"))
-    rows = publish.staged_rows(box, staged)
-    publish.publish_staged(store, store.stage(rows), staged, "2027_01_01_000000", dt.datetime(2027, 1, 1))
-    after_first = store.published().count()
-    publish.publish_staged(store, store.stage(rows), staged, "2027_01_01_000000", dt.datetime(2027, 1, 1))
-    assert store.published().count() == after_first
+    root = run_folder(spark, "store")
+    added = publish.publish_pending(spark, small, root).count()
+    after_first = Store(spark, root).published().count()
+    assert added > 0 and publish.publish_pending(spark, small, root, "2027_01_02_000000").count() == 0
+    assert Store(spark, root).published().count() == after_first
 
 
 def test_etl_batch_without_candidates_succeeds(spark, small):
