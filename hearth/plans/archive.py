@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.plans.catalog import VersionedTable
 from hearth.plans.cleaning import Inbox
+from hearth.plans.figures import Figures
 from hearth.plans.publish import DEFAULT_RUN, labelled
 from hearth.plans.workspace import exists, run_folder
 from hearth.schema import BATCH_SUFFIX, PUBLISHED_COLUMNS
@@ -60,3 +62,37 @@ def reclean_published(
     box = Archive(spark, tables_dir, read_published(spark, path))
     overwrite_partitions(labelled(box.cleaned(), run_label), path)
     return read_published(spark, path)
+
+
+def switch_to_recleaned(table: VersionedTable, tables_dir: str, run_label: str) -> None:
+    """Clean every batch of `table` again from its archived file and switch to the new rows, batch by batch.
+
+    Batches without a file or without a surviving row keep their rows.
+    """
+    box = Archive(table.spark, tables_dir, table.read())
+    table.replace_batches(labelled(box.cleaned(), run_label), run_label)
+
+
+def reclean_under_open_reader(spark: SparkSession, tables_dir: str, run_label: str = DEFAULT_RUN) -> DataFrame:
+    """What two readers find per batch and run: `before` opened the table before its batches were
+    replaced and reads afterwards, `after` opens it afterwards."""
+    table = VersionedTable.create(spark, Tables(spark, tables_dir).published_rows)
+    before = table.read()
+    switch_to_recleaned(table, tables_dir, run_label)
+    found = before.withColumn("reader", F.lit("before")).union(table.read().withColumn("reader", F.lit("after")))
+    return found.groupBy("reader", "batch_id", "run_label").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def dashboard_figures_refresh(spark: SparkSession, tables_dir: str, run_label: str = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
+    """The dashboard's figures after batches were replaced; only those are read again.
+
+    The refreshed figures are also written as CSV with a header to `out_dir`.
+    """
+    table = VersionedTable.create(spark, Tables(spark, tables_dir).published_rows)
+    figures = Figures(spark, run_folder(spark, "figures"))
+    figures.refresh(table)
+    switch_to_recleaned(table, tables_dir, run_label)
+    figures.refresh(table)
+    current = figures.current(table)
+    current.write.option("header", True).csv(out_dir or f"{figures.root}/csv")
+    return current

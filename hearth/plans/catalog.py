@@ -1,16 +1,26 @@
-"""Registering the published Parquet folder as a catalog table that SQL can query."""
+"""The published Parquet folder as a catalog table that SQL can query.
+
+A table can also keep its batches in versions: new rows of a batch go to a folder of their own, and
+the catalog's partition is then pointed at it. Readers see a batch's old rows or its new ones, and
+files that an open query reads stay where they are.
+"""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hearth.plans.workspace import run_folder
 from hearth.schema import PUBLISHED_COLUMNS, PUBLISHED_SCHEMA
 from hearth.sinks.parquet import overwrite_partitions
+from hearth.sources.folder import plain_paths
 from hearth.sources.tables import Tables
 
+_WITH_VERSION = T.StructType([*PUBLISHED_SCHEMA.fields, T.StructField("version", T.StringType())])
+
 
 def register_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Register an external Parquet table over `location`, partitioned by batch_id, and discover
@@ -37,3 +47,41 @@ def register_published_table(spark: SparkSession, tables_dir: str, location: str
     overwrite_partitions(published.select(*PUBLISHED_COLUMNS), folder)
     table = f"published_{uuid.uuid4().hex[:12]}"
     return register_table(spark, table, folder).select(*PUBLISHED_COLUMNS)
+
+
+class VersionedTable:
+    """A published table whose batches are replaced by switching to new folders below `root`."""
+
+    def __init__(self, spark: SparkSession, name: str, root: str):
+        self.spark, self.name, self.root = spark, name, root.rstrip("/")
+
+    @classmethod
+    def create(cls, spark: SparkSession, rows: DataFrame, root: str | None = None, name: str | None = None) -> "VersionedTable":
+        table = cls(spark, name or f"published_{uuid.uuid4().hex[:12]}", root or run_folder(spark, "published"))
+        first = f"{table.root}/version=first"
+        overwrite_partitions(rows.select(*PUBLISHED_COLUMNS), first)
+        register_table(spark, table.name, first)
+        return table
+
+    def replace_batches(self, rows: DataFrame, version: str) -> None:
+        """Write `rows` as a new version and switch their batches to it, each in one step."""
+        folder = f"{self.root}/version={version}"
+        overwrite_partitions(rows.select(*PUBLISHED_COLUMNS), folder)
+        written = self.spark.read.option("basePath", self.root).schema(_WITH_VERSION).parquet(folder)
+        batches = written.groupBy("batch_id").agg(F.first("_metadata.file_path").alias("uri"))
+        for row in batches.select("batch_id", F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("file")).collect():
+            batch, place = (text.replace("\\", "\\\\").replace("'", "\\'") for text in (row.batch_id, row.file.rpartition("/")[0]))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION (batch_id = '{batch}')")
+            self.spark.sql(f"ALTER TABLE {self.name} PARTITION (batch_id = '{batch}') SET LOCATION '{place}'")
+
+    def folders(self) -> list[str]:
+        """The folder that holds each batch at this moment."""
+        self.spark.catalog.refreshTable(self.name)
+        return sorted({path.rpartition("/")[0] for path in plain_paths(self.spark.table(self.name))})
+
+    def read(self, folders: list[str] | None = None) -> DataFrame:
+        """The table as it is now: later switches don't change what the result reads. By default all batches."""
+        folders = self.folders() if folders is None else folders
+        if not folders:
+            return self.spark.createDataFrame([], PUBLISHED_SCHEMA)
+        return self.spark.read.option("basePath", self.root).schema(_WITH_VERSION).parquet(*folders).select(*PUBLISHED_COLUMNS)
