@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 WINDOW_WORDS = 8
+# Questions of fewer words than a window are sought word for word; still shorter ones are ordinary text.
+SHORTEST_WORDS = 3
 # A match of so many words in a row, or of a whole shorter question, is a copy.
 MATCH_WORDS = 13
 # Benchmark words searched for in one pass over the documents (some 50 bytes each).
@@ -85,9 +87,16 @@ class Words:
         return hashes, np.append(template, literal)
 
 
-def _hashes(marks: np.ndarray, total: int) -> np.ndarray:
+    def whole_runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all runs of `size` words as they are, within one text each, and where they begin."""
+        total = max(0, len(self.owner) - size + 1)
+        at = np.flatnonzero(self.owner[:total] == self.owner[size - 1 :])
+        return _hashes(self.values, total, size)[at], at
+
+
+def _hashes(marks: np.ndarray, total: int, size: int = WINDOW_WORDS) -> np.ndarray:
     hashes = marks[:total].copy()
-    for i in range(1, WINDOW_WORDS):
+    for i in range(1, size):
         hashes *= _FACTOR
         hashes += marks[i : i + total]
     return hashes
@@ -161,6 +170,7 @@ class Questions:
         usual = np.array([_mark(_core(word).lower()) for word in common], dtype=np.uint64)
         self.is_bound = self.words.is_open & ~((self.words.templates == _mark(NAME)) & np.isin(self.words.values, usual))
         self.needed = np.minimum(np.diff(self.words.starts), MATCH_WORDS)
+        self.short = {size: self._of_length(size) for size in range(SHORTEST_WORDS, WINDOW_WORDS) if size in np.diff(self.words.starts)}
         hashes, places = self.words.windows()
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.places = hashes[order], places[order].astype(np.int32)
@@ -170,8 +180,26 @@ class Questions:
         self.may_be = np.zeros(1 << bits, dtype=bool)
         self.may_be[hashes >> self.shift] = True
 
+    def _of_length(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the questions of `size` words, sorted, and their first words."""
+        hashes, at = self.words.whole_runs(size)
+        whole = np.isin(at, self.words.starts[:-1][np.diff(self.words.starts) == size])
+        order = np.argsort(hashes[whole], kind="stable")
+        return hashes[whole][order], at[whole][order]
+
+    def _short_copies(self, docs: Words) -> Iterator[tuple[int, int, int, bool]]:
+        for size, (asked, places) in self.short.items():
+            hashes, at = docs.whole_runs(size)
+            low, high = np.searchsorted(asked, hashes), np.searchsorted(asked, hashes, "right")
+            for here in np.flatnonzero(low < high):
+                found = docs.values[at[here] : at[here] + size]
+                for place in places[low[here] : high[here]]:
+                    if (found == self.words.values[place : place + size]).all():
+                        yield int(docs.owner[at[here]]), int(self.ids[self.words.owner[place]]), size, False
+
     def copies(self, docs: Words) -> Iterator[tuple[int, int, int, bool]]:
         """Text number, item_id, length and whether a value differs, of every match in `docs`."""
+        yield from self._short_copies(docs)
         if not len(self.hashes):
             return
         hashes, at = docs.windows()
@@ -253,8 +281,8 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns doc_id, text_hash (of the document's text), item_id, matched_words (longest match) and
     reworded (whether a number, unit or name differs). A match is MATCH_WORDS words in a row, or all
-    of a shorter question; questions of fewer than WINDOW_WORDS words can't be told from ordinary
-    text and are never found. A question is found with other values only where, of some WINDOW_WORDS
+    of a shorter question. Questions of fewer than WINDOW_WORDS words are found only as they are, those
+    of fewer than SHORTEST_WORDS not at all: they can't be told from ordinary text. A question is found with other values only where, of some WINDOW_WORDS
     words in a row, at least half are not values; unchanged copies always are. Of questions with the same text, the smallest item_id is reported.
     Null texts match nothing. Repeated rows of `docs` give one row.
     """

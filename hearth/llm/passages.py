@@ -1,14 +1,17 @@
 """Passages repeated across documents, found by hashing short units of text.
 
-A unit is a line, cut further at sentence ends into pieces of some words, because copied passages
-are often pasted into the middle of a line. Short lines are joined. Units are compared without regard to case and white
-space. Of equal units the earliest stays, by doc_id and then by place in the text.
+A unit is a line, cut further at sentence ends, and in long sentences at places that the words choose,
+because copied passages are often pasted into the middle of a sentence. Short lines are joined. Units
+are compared without regard to case and white space. Of equal units the earliest stays, by doc_id and
+then by place in the text. A repeated unit goes only as part of a repeated passage: sentences that
+unrelated texts share by chance stay.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -20,7 +23,11 @@ from xxhash import xxh3_128_digest
 from hearth.plans.workspace import freeze
 
 MIN_WORDS = 8
+# Repeated units in a row are a passage from this many words on.
+PASSAGE_WORDS = 25
+_CUT_EVERY = 4
 _LINE = re.compile(r"[^\n]+")
+_WORD = re.compile(r"\S+")
 _SENTENCE_END = re.compile(r"[.!?](?=\s)|[。！？]")
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces.
 _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
@@ -54,12 +61,30 @@ def _joined(lines: list[tuple[int, int, int]], min_words: int) -> list[tuple[int
     return sorted(found)
 
 
+def _cut_long(text: str, pieces: list[tuple[int, int]], min_words: int) -> list[tuple[int, int]]:
+    """The pieces, those of twice `min_words` words or more cut after words that a checksum picks.
+
+    A copied stretch is thus cut alike from its first such word on, whatever stands before it.
+    """
+    found = []
+    for start, end in pieces:
+        words = list(_WORD.finditer(text, start, end))
+        since = 0
+        for i, word in enumerate(words):
+            since += 1
+            if since >= min_words and len(words) - i > min_words and not crc32(word[0].lower().encode("utf-8", "surrogatepass")) % _CUT_EVERY:
+                found.append((start, word.end()))
+                start, since = word.end(), 0
+        found.append((start, end))
+    return found
+
+
 def units(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
     """Character spans of the units of a text, in order.
 
     A line is cut at the first sentence end that leaves a piece of at least `min_words` words, and so
     on; a shorter rest belongs to the piece before it. Lines of fewer words are joined with such lines
-    next to them. These units overlap, so that a copied block of short lines has the same units
+    next to them, and long pieces are cut again. Units of joined lines overlap, so that a copied block of short lines has the same units
     whatever surrounds it.
     """
     size = _words if _UNSPACED.search(text) else lambda piece: len(piece.split())
@@ -79,7 +104,7 @@ def units(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
         elif words:
             short.append((start, end, words))
         if pieces:
-            found += _joined(short, min_words) + pieces
+            found += _joined(short, min_words) + _cut_long(text, pieces, min_words)
             short = []
     return found + _joined(short, min_words)
 
@@ -115,23 +140,40 @@ def _unit_rows(min_words: int):
     return rows
 
 
-def _without(text: pd.Series, spans: pd.Series) -> pd.Series:
-    """Each text without its spans, given in ascending order."""
+def _passages(text: str, spans: list[dict], passage_words: int) -> list[dict]:
+    """Those of the ascending spans that lie, with nothing but white space between them, in runs of enough words."""
+    found: list[dict] = []
+    run: list[dict] = []
+    for span in [*spans, None]:
+        if run and (span is None or text[run[-1]["to_char"] : span["from_char"]].strip()):
+            if _words(text[run[0]["from_char"] : run[-1]["to_char"]]) >= passage_words:
+                found += run
+            run = []
+        run.append(span)
+    return found
+
+
+def _removing(passage_words: int):
+    def remove(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        """Each text without the passages among its spans, and those."""
+        texts, removed = [], []
+        for whole, own in zip(text, spans):
+            cut = _passages(whole, list(own), passage_words) if len(own) else []
+            kept, here = [], 0
+            for span in cut:
+                kept.append(whole[here : span["from_char"]])
+                here = span["to_char"]
+            texts.append("".join(kept) + whole[here:] if cut else whole)
+            removed.append(cut)
+        return pd.DataFrame({"text": pd.Series(texts, dtype=object), "removed": pd.Series(removed, dtype=object)})
 
-    def cut(whole: str | None, removed) -> str | None:
-        if whole is None or removed is None or not len(removed):
-            return whole
-        kept, here = [], 0
-        for span in removed:
-            kept.append(whole[here : span["from_char"]])
-            here = span["to_char"]
-        return "".join(kept) + whole[here:]
+    return F.pandas_udf(remove, "text string, removed array<struct<from_char:int,to_char:int,kept_in:bigint>>")
 
-    return pd.Series([cut(t, s) for t, s in zip(text, spans)], dtype=object)
 
+def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """doc_id, text without passages that earlier documents or places have, and what was removed.
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """doc_id, text without units that an earlier document or place has, and what was removed.
+    A passage is a run of repeated units with `passage_words` words or more.
 
     `removed` lists from_char and to_char in the original text and kept_in, the doc_id whose copy
     stays; it is empty for most documents. There is one row per row of `docs`. Null texts stay null.
@@ -157,5 +199,5 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     removed = removed.withColumn("removed", F.transform("removed", lambda r, i: r.withField("from_char", begin(r, i))))
     none = F.array().cast("array<struct<from_char:int,to_char:int,kept_in:bigint>>")
     joined = texts.join(removed, ["doc_id", "text_hash"], "left").withColumn("removed", F.coalesce("removed", none))
-    without = F.pandas_udf(_without, "string")
-    return joined.select(F.nullif("doc_id", last).alias("doc_id"), without("text", "removed").alias("text"), "removed")
+    result = joined.select(F.nullif("doc_id", last).alias("doc_id"), _removing(passage_words)("text", "removed").alias("result"))
+    return result.select("doc_id", "result.*")

@@ -108,13 +108,28 @@ def test_repeated_passages_go_and_offsets_stay(spark):
     assert all("short line" in got[i].text for i in range(4))
 
 
+def test_passages_go_from_within_sentences_and_shared_sentences_stay(spark):
+    rng = random.Random(12)
+    loose = lambda n: " ".join(rng.choice(WORDS) for _ in range(n))
+    passage, shared = loose(80), sentence(rng, 15)
+    rows = [(i, f"{sentence(rng, 20)} {loose(9)} {passage} {loose(7)}. {sentence(rng, 20)}") for i in range(6)]
+    rows += [(10 + i, f"{sentence(rng, 30)} {shared} {sentence(rng, 30)}") for i in range(6)]
+    got = {r.doc_id: r for r in passages.remove_repeated_passages(docs(spark, rows)).collect()}
+    middle = " ".join(passage.split()[25:-25])
+    for i, text in rows:
+        if 0 < i < 6:
+            assert middle not in got[i].text and len(got[i].text.split()) >= 57
+        else:
+            assert got[i].text == text and got[i].removed == []
+
+
 def test_repeated_short_lines_and_unspaced_text_go(spark):
     rng = random.Random(6)
     lines = lambda n: "\n".join(sentence(rng, rng.randint(1, 4)) for _ in range(n))
     verse, own = lines(30), [lines(5) for _ in range(4)]
     chinese = "这条河从山里流出来，经过三个村子，最后流进大海。"
     rows = [(1, f"{own[0]}\n{verse}\n{own[1]}"), (2, f"{own[2]}\n{verse}\n{own[3]}"), (3, f"他说：\n{chinese}"), (4, f"{chinese}\n她笑了。")]
-    got = {r.doc_id: r for r in passages.remove_repeated_passages(docs(spark, rows)).collect()}
+    got = {r.doc_id: r for r in passages.remove_repeated_passages(docs(spark, rows), passage_words=8).collect()}
     assert got[1].text == rows[0][1] and got[3].text == rows[2][1]
     assert got[2].text.split() == f"{own[2]} {own[3]}".split() and got[4].text == "\n她笑了。"
     assert all(a.to_char <= b.from_char for a, b in zip(got[2].removed, got[2].removed[1:]))
