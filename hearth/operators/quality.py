@@ -8,6 +8,7 @@ Wide-to-long reshaping uses `stack`, a generator evaluated inside the same stage
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,7 +120,7 @@ def header_status(first_line: Column) -> Column:
     return (
         F.when(first_line == EXPECTED_HEADER, "exact")
         .when(first_line == F.lit("﻿" + EXPECTED_HEADER), "bom")
-        .when(F.lower(first_line) == EXPECTED_HEADER.lower(), "case")
+        .when(F.translate(first_line, ascii_uppercase, ascii_lowercase) == EXPECTED_HEADER.lower(), "case")
         .when((F.size(names) == len(DATA_COLUMNS)) & (F.array_sort(names) == expected_sorted), "order")
         .otherwise("other")
     )

@@ -52,8 +52,8 @@ def age_band_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def heart_disease_by_sex(spark: SparkSession, tables_dir: str, results_dir: str | None = None) -> DataFrame:
     """Patients and positive diagnoses per sex, saved as CSV with a header for a dashboard."""
     t = Tables(spark, tables_dir)
-    t.published_rows.createOrReplaceTempView("published_rows")
-    result = spark.sql(HEART_DISEASE_BY_SEX_SQL)
+    # Spark names the table itself, so a view of the caller's with that name stays.
+    result = spark.sql(HEART_DISEASE_BY_SEX_SQL.replace("published_rows", "{table}"), table=t.published_rows)
     out = results_dir or run_folder(spark, "results")
     result.coalesce(1).write.mode("errorifexists").option("header", True).csv(out)
     return spark.read.schema("Sex string, rows bigint, positive bigint").option("header", True).csv(out)

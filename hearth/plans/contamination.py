@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hearth.operators import clean
 from hearth.operators import contaminate as C
-from hearth.plans.workspace import run_folder
+from hearth.plans.workspace import freeze, run_folder
 from hearth.schema import DATA_COLUMNS, FLAG_COLUMNS, SOURCE_NUMERIC_COLUMNS
 from hearth.sinks.csv import read_batch_csv, write_batch_csv
 from hearth.sources.tables import Tables
@@ -73,7 +73,8 @@ def contaminated(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED)
 def contaminate(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, out_dir: str | None = None) -> DataFrame:
     """Dirty test batches written as one CSV file with a header per batch; returns the written rows."""
     rows, n = contaminated(spark, tables_dir, seed)
-    written = rows.select("batch_no", "record_id", *DATA_COLUMNS)
+    # Computed once: both the files and the result are taken from it.
+    written = freeze(rows.select("batch_no", "record_id", *DATA_COLUMNS), spark, "dirty-rows")
     if n > 0:
         write_batch_csv(written.drop("record_id"), out_dir or run_folder(spark, "dirty-batches"))
     return written

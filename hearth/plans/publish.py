@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hearth.functions import rules
 from hearth.operators import clean
 from hearth.operators.ordinal import positions_in_order, range_tagged
 from hearth.plans import ledger as L
@@ -69,6 +70,7 @@ class Store:
         self.complete_path = f"{self.root}/complete"
         self.published_path = f"{self.root}/published"
         self.ledger_path = f"{self.root}/ledger"
+        self.quarantine_path = f"{self.root}/quarantine"
         self.claims = Claims(spark, f"{self.root}/claims", claim_hours)
 
     @classmethod
@@ -141,6 +143,13 @@ class Landing(Inbox):
     def ledger(self) -> DataFrame:
         return self.store.ledger()
 
+    def pending(self) -> DataFrame:
+        """Pending files, without those that were marked as unfit (`file_quarantine` into the store)."""
+        marks = self.store.quarantine_path
+        if not exists(self.spark, f"{marks}/_SUCCESS"):
+            return super().pending()
+        return super().pending().join(self.spark.read.schema("path string").parquet(marks), "path", "left_anti")
+
 
 def clock(now: dt.datetime) -> F.Column:
     """A wall-clock UTC time as a timestamp without time zone, like the ledger's own times."""
@@ -382,6 +391,35 @@ def clean_and_publish(
     return clean_and_publish_run(Landing(spark, tables_dir, store), run_label, now)
 
 
+def publish_with_gate(
+    spark: SparkSession, tables_dir: str, store_root: str | None = None, run_label: str = DEFAULT_RUN, now: dt.datetime = DEFAULT_NOW, share: float = 0.5
+) -> DataFrame:
+    """The daily job for those pending files only of whose distinct rows at least `share` survive cleaning.
+
+    The others are held: nothing of them is published, recorded or retired, so the next run judges them
+    again. Returns one row per pending file with its distinct rows, how many of them miss a value, break
+    a rule or were kept, and the decision: published, held, or known if the batch was published before.
+    """
+    box = Inbox(spark, tables_dir)
+    store = Store.seeded(spark, box.tables.published_rows, box.ledger, store_root)
+    landing = Landing(spark, tables_dir, store)
+    files = landing.pending().select("path", "batch_id")
+    distinct = clean.dedup_rows(landing.typed(files).drop("line_no"))
+    counts = distinct.groupBy("path").agg(
+        F.count(F.lit(1)).alias("distinct_rows"), F.count_if(rules.has_missing()).alias("missing_rows"), F.count_if(rules.is_clean()).alias("kept_rows")
+    )
+    known = L.publish_entries(store.ledger()).select("batch_id").union(L.published_batches(store.published())).distinct()
+    judged = files.join(counts, "path", "left").fillna(0).join(known.withColumn("known", F.lit(True)), "batch_id", "left")
+    passes = (F.col("distinct_rows") > 0) & (F.col("kept_rows") >= share * F.col("distinct_rows"))
+    decision = F.when(~passes, "held").when(F.col("known"), "known").otherwise("published")
+    invalid = F.col("distinct_rows") - F.col("missing_rows") - F.col("kept_rows")
+    report = judged.select("path", "distinct_rows", "missing_rows", invalid.alias("invalid_rows"), "kept_rows", decision.alias("decision"))
+    report = freeze(report, spark, "gate")
+    landing.files = landing.files.join(report.where("decision <> 'held'").select("path"), "path", "left_semi")
+    clean_and_publish_run(landing, run_label, now)
+    return report
+
+
 def daily_runs_on_one_store(
     spark: SparkSession, tables_dir: str, store_root: str | None = None, runs: tuple[tuple[dt.datetime, dt.datetime | None], ...] = DAILY_RUNS
 ) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions import rules
-from hearth.functions.parsing import split_fields, typed_from_text
-from hearth.operators import quality
+from hearth.functions.parsing import flag_number, split_fields, typed_from_text
+from hearth.operators import clean, quality
 from hearth.operators.ordinal import positions
 from hearth.plans.cleaning import Inbox
 from hearth.plans.workspace import freeze, run_folder
-from hearth.schema import DATA_COLUMNS
+from hearth.schema import CATEGORY_COLUMNS, DATA_COLUMNS
 from hearth.sources import inbox
 
 
@@ -105,7 +105,7 @@ def file_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
     Reasons in order: not_csv, empty (no lines), no_rows (no parsed row), bad_header (the first
     line has the declared names in another order, or is not a header at all). The list is written
-    as a quarantine table, which later runs can anti-join instead of rechecking these files.
+    as a quarantine table. With a store's `quarantine_path` as `out_dir`, later runs on that store skip these files.
     """
     marks = quarantine_reasons(spark, tables_dir)
     out = out_dir or run_folder(spark, "file-quarantine")
@@ -138,6 +138,22 @@ def quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def cleaning_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patient groups and their diagnosis rates before and after cleaning drops rows.
+
+    One row per category column and allowed value, and one (`all`, `all`) over all rows. Before are the
+    distinct rows of each file that have a readable diagnosis, kept those that cleaning keeps.
+    """
+    rows = clean.dedup_rows(Inbox(spark, tables_dir).typed().drop("line_no")).where(rules.is_flag("HeartDisease"))
+    judged = rows.select(*CATEGORY_COLUMNS, (flag_number(F.col("HeartDisease")) == 1).cast("int").alias("positive"), rules.is_clean().alias("is_kept"))
+    allowed = [(c, F.when(rules.in_domain(c), F.col(c))) for c in CATEGORY_COLUMNS]
+    groups = quality.stack(judged, ["positive", "is_kept"], [("all", F.lit("all")), *allowed], ("column", "value")).where("value is not null")
+    return groups.groupBy("column", "value").agg(
+        F.count(F.lit(1)).alias("before"), F.count_if("is_kept").alias("kept"),
+        F.avg("positive").alias("rate_before"), F.avg(F.when(F.col("is_kept"), F.col("positive"))).alias("rate_kept"),
+    )
+
+
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files whose content equals that of a file that arrived earlier, with the earliest such file.
 

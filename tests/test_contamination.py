@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from hearth.operators import contaminate as C
 from hearth.plans import contamination
+from hearth.plans.workspace import run_folder
 from hearth.schema import DATA_COLUMNS, SOURCE_NUMERIC_COLUMNS
 from hearth.sources.tables import Tables
+from tests.compare import assert_same_rows
 
 
 def test_split_sizes_and_order(spark, small):
@@ -78,3 +80,28 @@ def test_inferred_scan_round_trip(spark, small):
     master = Tables(spark, small).patient_master
     assert back.exceptAll(master.select(*back.columns)).count() == 0
     assert master.exceptAll(back).count() == 0
+
+
+def test_outliers_are_exact_multiples(spark, small):
+    master = Tables(spark, small).patient_master
+    source = {r.record_id: r for r in master.collect()}
+    k = math.floor(0.01 * len(source) / len(DATA_COLUMNS))
+    out = contamination.inject_outliers(spark, small, seed=7).collect()
+    assert k and len(out) == len(source)
+    for c in DATA_COLUMNS:
+        changed = [r for r in out if r[c] != source[r.record_id][c]]
+        assert all(r[c] == source[r.record_id][c] * 100 for r in changed)
+        # Picked cells that are null or zero don't change.
+        assert len(changed) <= k if c in SOURCE_NUMERIC_COLUMNS else not changed
+
+
+def test_written_batches_are_the_returned_rows(spark, small):
+    out = run_folder(spark, "dirty")
+    returned = contamination.contaminate(spark, small, out_dir=out)
+    files = spark.read.option("header", True).csv(out).select("batch_no", *DATA_COLUMNS)
+    assert_same_rows(files.collect(), returned.select("batch_no", *DATA_COLUMNS).collect())
+    # Before the appended copies, every row is a source row with at most a few cells changed.
+    assert returned.select("record_id").distinct().count() == Tables(spark, small).patient_master.count()
+    typed = contamination.csv_sink_batches(spark, small)
+    assert typed.count() == returned.count()
+    assert_same_rows(typed.select("batch_no", "Sex", "ST_Slope").collect(), returned.select("batch_no", "Sex", "ST_Slope").collect())

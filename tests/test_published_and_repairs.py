@@ -5,11 +5,16 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from hearth.functions import rules
 from hearth.operators import clean
-from hearth.plans import archive, ledger, publish, quality, repairs, shift
+from hearth.operators.quality import header_status
+from hearth.plans import archive, catalog, cleaning, ledger, publish, quality, repairs, shift
 from hearth.plans.cleaning import Inbox
 from hearth.plans.workspace import run_folder
-from hearth.schema import CATEGORY_COLUMNS, DATA_COLUMNS, LEDGER_SCHEMA, MEASURE_COLUMNS, PUBLISHED_SCHEMA
+from hearth.schema import (
+    CATEGORY_COLUMNS, DATA_COLUMNS, DOMAINS, EXPECTED_HEADER, LEDGER_SCHEMA, MEASURE_COLUMNS, PUBLISHED_COLUMNS, PUBLISHED_SCHEMA,
+)
+from tests.compare import assert_same_rows
 
 
 def same(a, b):
@@ -99,3 +104,53 @@ def test_shift_by_definition(spark, tables):
             values = set(own[c]) | set(published[c])
             gap = sum(abs((own[c] == v).mean() - (published[c] == v).mean()) for v in values) / 2
             assert got[path, c] == (len(own), pytest.approx(gap, abs=1e-9))
+
+
+def test_gate_publishes_passing_files_and_holds_the_rest(spark, small):
+    box = Inbox(spark, small)
+    distinct = {r.path: r["count"] for r in cleaning.dedup_rows(spark, small).groupBy("path").count().collect()}
+    kept = {r.batch_id: r["count"] for r in box.cleaned(box.pending()).groupBy("batch_id").count().collect()}
+    pending = {r.path: r.batch_id for r in box.pending().collect()}
+    root = run_folder(spark, "store")
+    rows = publish.publish_with_gate(spark, small, root).collect()
+    assert {r.path: (r.distinct_rows, r.kept_rows) for r in rows} == {p: (distinct.get(p, 0), kept.get(b, 0)) for p, b in pending.items()}
+    assert all(r.distinct_rows == r.missing_rows + r.invalid_rows + r.kept_rows and r.invalid_rows >= 0 for r in rows)
+    passing = {p for p, b in pending.items() if distinct.get(p, 0) and 2 * kept.get(b, 0) >= distinct[p]}
+    assert {r.path for r in rows if r.decision != "held"} == passing and passing != set(pending)
+    store = publish.Store(spark, root)
+    added = {r.batch_id for r in store.published().select("batch_id").distinct().collect()} - {r.batch_id for r in box.tables.published_rows.collect()}
+    assert added == {pending[r.path] for r in rows if r.decision == "published"}
+    assert {r.path for r in publish.publish_with_gate(spark, small, root).collect()} == set(pending) - passing
+
+
+def test_runs_skip_quarantined_files(spark, small):
+    root = run_folder(spark, "store")
+    marked = {r.path for r in quality.file_quarantine(spark, small, f"{root}/quarantine").collect()}
+    taken = {r.path for r in publish.ingest_once(spark, small, root).collect()}
+    pending = {r.path for r in Inbox(spark, small).pending().collect()}
+    assert taken == pending - marked and pending & marked
+
+
+def test_cleaning_bias_equals_plain_counts(spark, small):
+    flag = lambda text: int(float(text.strip() + "0" if text.strip().endswith(".") else text))
+    before = cleaning.dedup_rows(spark, small).where(rules.is_flag("HeartDisease")).select("*", rules.is_clean().alias("kept")).collect()
+    want = {}
+    for column in ["all", *DOMAINS]:
+        for value in DOMAINS.get(column, ["all"]):
+            group = [r for r in before if column == "all" or r[column] == value]
+            kept = [flag(r.HeartDisease) for r in group if r.kept]
+            if group:
+                rate = sum(flag(r.HeartDisease) for r in group) / len(group)
+                want[column, value] = (len(group), len(kept), pytest.approx(rate), pytest.approx(sum(kept) / len(kept)) if kept else None)
+    assert {(r.column, r.value): tuple(r)[2:] for r in quality.cleaning_bias(spark, small).collect()} == want
+
+
+def test_header_case_is_ascii_case(spark):
+    lines = [("kelvin", EXPECTED_HEADER.replace("k", "\u212a")), ("upper", EXPECTED_HEADER.upper())]
+    got = spark.createDataFrame(lines, "path string, line string").select("path", header_status(F.col("line")).alias("s")).collect()
+    assert {r.path: r.s for r in got} == {"kelvin": "other", "upper": "case"}
+
+
+def test_registered_table_holds_every_row(spark, small):
+    want = Inbox(spark, small).tables.published_rows.select(*PUBLISHED_COLUMNS)
+    assert_same_rows(catalog.register_published_table(spark, small).collect(), want.collect())
