@@ -8,8 +8,6 @@ Everything runs as column expressions, joins and aggregations.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +16,8 @@ from hearth.plans.workspace import freeze
 
 # The shortest block that is removed.
 MIN_LINES = 2
+# Chunks with fewer characters, white space aside, recur by chance: ends of functions, brackets, list marks.
+MIN_CHARS = 30
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -26,7 +26,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _chunks(text: Column, chunk_lines: int, with_proof: bool) -> Column:
-    """Array of (from_line, digest) of every chunk; with `proof`, a SHA-256 hash, of those that aren't blank."""
+    """Array of (from_line, digest) of every chunk; with `proof`, a SHA-256 hash, of those with enough text."""
 
     def cut(lines: Column, hashes: Column) -> Column:
         starts = F.when(F.size(lines) >= chunk_lines, F.sequence(F.lit(0), F.size(lines) - chunk_lines))
@@ -34,7 +34,7 @@ def _chunks(text: Column, chunk_lines: int, with_proof: bool) -> Column:
         if not with_proof:
             return F.transform(starts, lambda i: F.struct(i.alias("from_line"), digest(i)))
         content = lambda i: F.concat_ws("\n", *(F.get(lines, i + n) for n in range(chunk_lines)))
-        filled = F.filter(starts, lambda i: reduce(or_, (F.ltrim(F.get(lines, i + n), F.lit(" \t\r")) != "" for n in range(chunk_lines))))
+        filled = F.filter(starts, lambda i: F.length(F.translate(content(i), " \t\r\n", "")) >= MIN_CHARS)
         return F.transform(filled, lambda i: F.struct(i.alias("from_line"), digest(i), F.unhex(F.sha2(content(i), 256)).alias("proof")))
 
     return _let(F.split(text, "\n", -1), lambda lines: _let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: cut(lines, hashes)))
@@ -57,7 +57,8 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES) -> DataF
 
     The earliest occurrence is that in the smallest doc_id (rows without one come last), then the
     smallest text hash, then the earliest line. Of every line that is removed, the earliest copy stays.
-    Rows equal in doc_id and text are one document and keep the same lines. Blank blocks stay. A text
+    Rows equal in doc_id and text are one document and keep the same lines. Lines stay where no chunk
+    that holds them has MIN_CHARS characters, so blank and trivial blocks do. A text
     may become empty; null texts stay null.
     """
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "from_line")

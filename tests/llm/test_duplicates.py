@@ -162,6 +162,11 @@ def test_short_repeated_line_blocks_go_whole(spark):
     assert {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(docs(spark, rows)).collect()} == want
 
 
+def test_trivial_line_pairs_stay(spark):
+    rows = [(1, "def a():\n    work()\n    return 0\n\n"), (2, "def b(x):\n    other(x)\n    return 0\n\n")]
+    assert {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(docs(spark, rows)).collect()} == dict(rows)
+
+
 def test_empty_tables(spark):
     none = docs(spark, [])
     for operator in (exact_dedup.exact_duplicates, simhash.near_duplicates, simhash.keep_one_of_each, passages.remove_repeated_passages, line_chunks.remove_repeated_chunks):
