@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions import rules
@@ -12,6 +12,7 @@ from hearth.operators.ordinal import positions
 from hearth.plans.cleaning import Inbox
 from hearth.plans.workspace import freeze, run_folder
 from hearth.schema import CATEGORY_COLUMNS, DATA_COLUMNS
+from hearth.sinks.parquet import overwrite_partitions
 from hearth.sources import inbox
 
 
@@ -20,6 +21,20 @@ def rule_violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.rule_violation_counts(Inbox(spark, tables_dir).typed())
 
 
+def clean_with_reject_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per code (`missing`, R1 to R13): rows read and rows failing it, counted while the cleaned batches are written.
+
+    The files are read once. A stage that runs again after a lost executor may count its rows again, so
+    these figures are for watching a run; `rule_violation_counts` is exact.
+    """
+    box, seen, flags = Inbox(spark, tables_dir), Observation(), quality.failure_flags()
+    failed = [F.count_if(flag).alias(code) for code, flag in flags]
+    typed = box.typed().drop("line_no").observe(seen, F.count(F.lit(1)).alias("rows"), *failed)
+    overwrite_partitions(clean.clean_records(inbox.with_batch_id(typed)), out_dir or run_folder(spark, "counted"))
+    counts = seen.get
+    return spark.createDataFrame([(code, counts["rows"], counts[code]) for code, _ in flags], "rule string, rows long, failed long")
+
+
 def quarantine_rejected_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every data line cleaning rejects, with its text and reasons, written to its own table."""
     box = Inbox(spark, tables_dir)
