@@ -167,6 +167,40 @@ def test_trivial_line_pairs_stay(spark):
     assert {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(docs(spark, rows)).collect()} == dict(rows)
 
 
+def test_repeated_lists_of_short_lines_go_whole(spark):
+    rng = random.Random(6)
+    rows, want = [], {}
+    for n in range(0, 20, 2):
+        block = "\n".join(rng.choice(["", "}", f"item {n}", f"- {rng.choice(WORDS)}"]) for _ in range(300))
+        ends = [sentence(rng, 6) for _ in range(4)]
+        rows += [(n, f"{ends[0]}\n{block}\n{ends[1]}"), (n + 1, f"{ends[2]}\n{block}\n{ends[3]}")]
+        want |= {n: rows[-2][1], n + 1: f"{ends[2]}\n{ends[3]}"}
+    assert {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(docs(spark, rows)).collect()} == want
+
+
+def test_removed_lines_are_repeated_ones(spark):
+    """On random texts of few different lines: what goes has an earlier copy, and every repeated pair with text goes."""
+    rng = random.Random(8)
+    lines = ["", "}", "short", *(sentence(rng, 4) for _ in range(60))]
+    rows = [(i, "\n".join(rng.choices(lines, k=rng.randint(1, 30)))) for i in range(60)] + [(None, "a\nb"), (70, None), (71, "")]
+    got = {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(docs(spark, rows)).collect()}
+    assert got[None] == "a\nb" and got[70] is None and got[71] == ""
+    lines_seen, pairs_seen = set(), set()
+    for i, text in rows[:60]:
+        own = text.split("\n")
+        must_go = set()
+        for k, pair in enumerate(zip(own, own[1:])):
+            if pair in pairs_seen and len("".join(pair).replace(" ", "")) >= line_chunks.MIN_CHARS:
+                must_go |= {k, k + 1}
+            pairs_seen.add(pair)
+        left, may_stay = got[i].split("\n") if got[i] else [], iter(own)
+        assert all(line in may_stay for line in left)  # in their order
+        assert len(left) <= len(own) - len(must_go) or not left
+        first_here = [line for k, line in enumerate(own) if line not in lines_seen and line not in own[:k]]
+        assert set(first_here) - {""} <= set(left)
+        lines_seen |= set(own)
+
+
 def test_empty_tables(spark):
     none = docs(spark, [])
     for operator in (exact_dedup.exact_duplicates, simhash.near_duplicates, simhash.keep_one_of_each, passages.remove_repeated_passages, line_chunks.remove_repeated_chunks):
