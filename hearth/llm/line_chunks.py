@@ -60,7 +60,8 @@ def _chunks(text: Column, min_lines: int) -> Column:
             start, stop = F.get(cuts, k), F.get(cuts, k + 1)
             # The literal keeps digests apart from those of finer chunks with the same lines.
             digest = F.xxhash64(F.slice(hashes, start + 1, stop - start), F.lit(1))
-            return chunk(start, stop, F.coalesce(F.get(cuts, k - 1), start), F.coalesce(F.get(cuts, k + 2), stop), digest)
+            # Two neighbours on either side: the next one may be too short to be found by itself.
+            return chunk(start, stop, F.get(cuts, F.greatest(k - 2, F.lit(0))), F.get(cuts, F.least(k + 3, F.size(cuts) - 1)), digest)
 
         return F.transform(F.sequence(F.lit(0), F.size(cuts) - 2), between)
 
