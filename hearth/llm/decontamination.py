@@ -1,15 +1,18 @@
 """Benchmark questions found in documents, also when their numbers, units or names were changed.
 
 Texts are reduced to templates: words in lower case, with typed placeholders for numbers, units of
-measure and names. Windows of template words are matched by hash, and each hit is extended word by
-word. What fills the placeholders must then correspond: within one match, a value of the question
-always stands for the same value of the document; two values may become equal. That tells a question with new parameters from a
-chance likeness.
+measure and names. A placeholder stands for a value of any length: `$9` reads like `9 dollars`, `45`
+like `forty-five`, `Anna` like `Ben Smith`. Windows of both sides are joined on their hashes. What fills
+the placeholders must then correspond: within one match, a value of the question always stands for the
+same value of the document; two values may become equal. That tells a question with new parameters
+from a chance likeness.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-WINDOW_WORDS = 8
-# Questions of fewer words than a window are sought word for word; still shorter ones are ordinary text.
-SHORTEST_WORDS = 3
-# A match of so many words in a row, or of a whole shorter question, is a copy.
+from hearth.plans.workspace import freeze
+
+# A match of so many template words in a row, or of a whole shorter question, is a copy.
 MATCH_WORDS = 13
-# Benchmark words searched for in one pass over the documents (some 50 bytes each).
-WORDS_AT_ONCE = 2_000_000
+# Questions with a shorter template are sought word for word; still shorter ones are ordinary text.
+TEMPLATE_WORDS = 8
+SHORTEST_WORDS = 3
+# A window matches with other values only if it has so many words that are no values.
+PLAIN_WORDS = 4
 
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 _UNITS = frozenset(
@@ -32,12 +37,29 @@ _UNITS = frozenset(
     "liters litre litres gallon gallons s sec second seconds min minute minutes h hour hours day days week weeks month "
     "months year years mph kph percent dollar dollars cent cents euro euros degree degrees".split()
 )
+_SIGNS = {"$": "dollar", "€": "euro", "£": "pound", "%": "percent"}
+_NUMBERS = {word: n for n, word in enumerate(
+    "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+)}
+_NUMBERS |= {word: 10 * n for n, word in enumerate("twenty thirty forty fifty sixty seventy eighty ninety hundred".split(), 2)}
+_NUMBERS |= {"thousand": 1_000, "million": 1_000_000, "billion": 1_000_000_000}
+# Words that are no names although they begin a sentence.
+_FUNCTION_WORDS = frozenset(
+    "a an the this that these those i you he she it we they his her its our their my your what which who whom whose when where why "
+    "how if and or but so then after before while because although since as at by for from in into of on to with without is are was "
+    "were be been do does did has have had can could will would should may might must not no all each every some any many much "
+    "there here now also".split()
+)
+_AMOUNT = re.compile(r"([$€£]?)(\d[\d.,]*)(%|[a-z]*)")
+
 _TEXTS_AT_ONCE = 64
 _WORDS_KNOWN = 1_000_000
-_PAIRS_AT_ONCE = 1_000_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_NOTHING, _PLAIN, _NUMBER, _UNIT_WORD, _CAPITAL = range(5)
-_COPIES = "doc_id long, text_hash long, item_id long, matched_words int, reworded boolean"
+_NOTHING, _PLAIN, _NUMBER, _NUMBER_WORD, _UNIT_WORD, _CAPITAL = range(6)
+# What a window is hashed from: the words as they are, template words with their values, or with placeholders.
+_WORDS, _VALUES, _TEMPLATE = range(3)
+# Windows are first looked up by so many bits of their hash, in a table of fixed size.
+_SIEVE_BITS = 24
 
 
 def _core(word: str) -> str:
@@ -49,57 +71,31 @@ def _core(word: str) -> str:
     return word
 
 
-def _sort_of(core: str) -> int:
-    if not core:
-        return _NOTHING
-    if core[0].isdigit() or core[-1].isdigit():
-        return _NUMBER
-    if core.lower() in _UNITS or core == "%":
-        return _UNIT_WORD
-    return _CAPITAL if core[0] != core[0].lower() else _PLAIN
-
-
 def _mark(word: str) -> int:
     return xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
 
 
-class Words:
-    """The words of some texts in a row: as template words, as they are, and the number of their text."""
+def _unit(word: str) -> str:
+    return _SIGNS.get(word) or word.removesuffix("s")
 
-    def __init__(self, templates: np.ndarray, values: np.ndarray, is_open: np.ndarray, owner: np.ndarray, texts: int) -> None:
-        self.templates, self.values, self.is_open, self.owner = templates, values, is_open, owner
-        self.starts = np.searchsorted(owner, np.arange(texts + 1))
 
-    def windows(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the windows to look up, and where they begin.
-
-        Each window is hashed as it is, and as a template if at most half of it is placeholders; others
-        would be like any table of numbers. A window without placeholders is the same both ways.
-        """
-        total = len(self.owner) - WINDOW_WORDS + 1
-        if total < 1:
-            return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-        filled = np.cumsum(np.append(0, self.is_open))
-        filled = filled[WINDOW_WORDS:] - filled[:-WINDOW_WORDS]
-        whole = self.owner[:total] == self.owner[WINDOW_WORDS - 1 :]
-        template, literal = np.flatnonzero(whole & (filled <= WINDOW_WORDS // 2)), np.flatnonzero(whole & (filled > 0))
-        hashes = np.append(_hashes(self.templates, total)[template], _hashes(self.values, total)[literal])
-        return hashes, np.append(template, literal)
-
-
-    def whole_runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all runs of `size` words as they are, within one text each, and where they begin."""
-        total = max(0, len(self.owner) - size + 1)
-        at = np.flatnonzero(self.owner[:total] == self.owner[size - 1 :])
-        return _hashes(self.values, total, size)[at], at
-
-
-def _hashes(marks: np.ndarray, total: int, size: int = WINDOW_WORDS) -> np.ndarray:
-    hashes = marks[:total].copy()
-    for i in range(1, size):
-        hashes *= _FACTOR
-        hashes += marks[i : i + total]
-    return hashes
+def _parts(core: str) -> tuple[int, str, str]:
+    """What sort of word it is, its value, and the unit written together with it, if any."""
+    low = core.lower()
+    amount = _AMOUNT.fullmatch(low)
+    if amount and (amount[3] in _UNITS or amount[3] in ("", "%")):
+        sign = amount[1] or amount[3]
+        return _NUMBER, amount[2].rstrip(".,"), _unit(sign) if sign else ""
+    if not core:
+        return _NOTHING, "", ""
+    if core[0].isdigit() or core[-1].isdigit():
+        return _NUMBER, low, ""
+    if all(part in _NUMBERS for part in low.split("-")):
+        return _NUMBER_WORD, str(sum(_NUMBERS[part] for part in low.split("-"))), ""
+    if low in _UNITS or low in _SIGNS:
+        return _UNIT_WORD, _unit(low), ""
+    is_name = core[0] != core[0].lower() and low not in _FUNCTION_WORDS
+    return _CAPITAL if is_name else _PLAIN, low, ""
 
 
 class _Codes(dict):
@@ -114,29 +110,84 @@ class _Codes(dict):
         return code
 
 
+@dataclass
+class Sequence:
+    """Words of some texts in a row, as hashes, and the number of each word's text."""
+
+    marks: np.ndarray
+    owner: np.ndarray
+
+    def windows(self, sizes: set[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each size: hashes of all runs of so many words within one text, and where they begin."""
+        hashes = self.marks
+        for size in range(2, max(sizes, default=0) + 1):
+            if len(self.marks) < size:
+                return
+            hashes = hashes[:-1] * _FACTOR + self.marks[size - 1 :]
+            if size in sizes:
+                at = np.flatnonzero(self.owner[: len(hashes)] == self.owner[size - 1 :])
+                yield size, hashes[at] * _FACTOR + np.uint64(size), at
+
+
+@dataclass
+class Reading:
+    """Some texts, word for word and as templates. `values` are what the template words stand for."""
+
+    words: Sequence
+    templates: Sequence
+    values: np.ndarray
+    is_open: np.ndarray
+
+    def windows(self, word_sizes: set[int], template_sizes: set[int]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """(kind, size, hashes, first words) of all windows of these sizes.
+
+        Placeholders are used only where enough of a window's words are no values.
+        """
+        for size, hashes, at in self.words.windows(word_sizes):
+            yield _WORDS, size, hashes, at
+        for size, hashes, at in Sequence(self.values, self.templates.owner).windows(template_sizes):
+            yield _VALUES, size, ~hashes, at
+        filled = np.cumsum(np.append(0, self.is_open))
+        for size, hashes, at in self.templates.windows(template_sizes):
+            values = filled[at + size] - filled[at]
+            usable = (values > 0) & (values <= size - PLAIN_WORDS)
+            yield _TEMPLATE, size, ~hashes[usable], at[usable]
+
+    def slots(self, at: int, size: int) -> list[int]:
+        """What fills the placeholders of a window of template words."""
+        window = slice(at, at + size)
+        return self.values[window][self.is_open[window]].view(np.int64).tolist()
+
+
 class TemplateReader:
-    """Reduces texts to template words, held as hashes; looks at every distinct word once.
+    """Reduces texts to template words; looks at every distinct word once.
 
-    Every capitalised word can be a name, wherever it stands, so that a question reads the same after
-    any other text. A unit is a known word directly after a number.
+    A capitalised word is taken for a name wherever it stands, unless it is a function word, so that a
+    question reads the same after any other text. Neighbouring capitalised words are one name, unless
+    punctuation parts them. A unit is a known word or sign directly at a number.
     """
 
     def __init__(self) -> None:
         self.codes = _Codes()
-        self.sorts = np.zeros(0, dtype=np.uint8)
-        self.marks = np.zeros(0, dtype=np.uint64)
+        self.sorts, self.ends = np.zeros(0, dtype=np.uint8), np.zeros(0, dtype=bool)
+        self.marks, self.values, self.units = (np.zeros(0, dtype=np.uint64) for _ in range(3))
 
     def _codes_of(self, words: list[str]) -> np.ndarray:
         if len(self.codes) > _WORDS_KNOWN:
             self.__init__()
         codes = np.fromiter(map(self.codes.__getitem__, words), dtype=np.int64, count=len(words))
-        cores = [word if word.isalnum() else _core(word) for word in self.codes.new]
-        self.codes.new.clear()
-        self.sorts = np.append(self.sorts, np.array([_sort_of(core) for core in cores], dtype=np.uint8))
+        new = self.codes.new
+        cores = [word if word.isalnum() else _core(word) for word in new]
+        parts = [_parts(core) for core in cores]
+        self.sorts = np.append(self.sorts, np.array([sort for sort, _, _ in parts], dtype=np.uint8))
+        self.ends = np.append(self.ends, np.array([not word[-1].isalnum() for word in new], dtype=bool))
         self.marks = np.append(self.marks, np.array([_mark(core.lower()) for core in cores], dtype=np.uint64))
+        self.values = np.append(self.values, np.array([_mark(value) for _, value, _ in parts], dtype=np.uint64))
+        self.units = np.append(self.units, np.array([_mark(unit) if unit else 0 for _, _, unit in parts], dtype=np.uint64))
+        new.clear()
         return codes
 
-    def read(self, texts: list[str | None]) -> Words:
+    def read(self, texts: list[str | None]) -> Reading:
         words: list[str] = []
         counts = []
         for text in texts:
@@ -146,132 +197,112 @@ class TemplateReader:
         codes = self._codes_of(words)
         real = self.sorts[codes] != _NOTHING
         codes, owner = codes[real], np.repeat(np.arange(len(texts), dtype=np.int32), counts)[real]
-        sorts, values = self.sorts[codes], self.marks[codes]
-        number, name = sorts == _NUMBER, sorts == _CAPITAL
-        unit = sorts == _UNIT_WORD
-        unit[:1] = False
-        unit[1:] &= number[:-1] & (owner[1:] == owner[:-1])
+        sorts, marks = self.sorts[codes], self.marks[codes]
+
+        follows = np.zeros(len(codes), dtype=bool)  # directly after a word of the same text
+        follows[1:] = owner[1:] == owner[:-1]
+        before = np.append(np.uint8(_NOTHING), sorts[:-1])[: len(codes)]
+        joined = follows & ~np.append(False, self.ends[codes[:-1]])[: len(codes)]
+        name, after_number = sorts == _CAPITAL, (before == _NUMBER) | (before == _NUMBER_WORD)
+        number = (sorts == _NUMBER) | (sorts == _NUMBER_WORD)
+        unit = (sorts == _UNIT_WORD) & follows & after_number
+        is_open = number | unit | name
+        continues = joined & ((name & (before == _CAPITAL)) | ((sorts == _NUMBER_WORD) & after_number))
+
+        first = np.flatnonzero(~continues)
+        values = np.where(is_open, self.values[codes], marks)
+        if len(first):
+            depth = np.arange(len(codes)) - np.repeat(first, np.diff(np.append(first, len(codes))))
+            values = np.add.reduceat(values * (2 * depth + 1).astype(np.uint64), first)
         templates = values.copy()
         for placeholder, where in ((NUMBER, number), (UNIT, unit), (NAME, name)):
-            templates[where] = _mark(placeholder)
-        return Words(templates, values, number | unit | name, owner, len(texts))
+            templates[where[first]] = _mark(placeholder)
+
+        own_unit = self.units[codes[first]]
+        size = 1 + (own_unit > 0)
+        values, templates, is_open = (np.repeat(column, size) for column in (values, templates, is_open[first]))
+        added = np.cumsum(size)[own_unit > 0] - 1
+        values[added], templates[added] = own_unit[own_unit > 0], _mark(UNIT)
+        return Reading(Sequence(marks, owner), Sequence(templates, np.repeat(owner[first], size)), values, is_open)
+
+
+_WINDOW = "key long, at int, size int, kind int, slots array<long>"
+
+
+def _in_parts(batches: Iterator[pa.RecordBatch], windows: Callable[[Reading], Iterator[tuple]], width: int) -> Iterator[pa.RecordBatch]:
+    """Rows of `windows`, beside the first `width` columns of their text's row. The next column holds the texts."""
+    reader = TemplateReader()
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int64())]
+    names = [field.split()[0] for field in _WINDOW.split(", ")]
+    for batch in batches:
+        for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+            part = batch.slice(start, _TEXTS_AT_ONCE)
+            rows = list(windows(reader.read(part.column(width).to_pylist())))
+            if rows:
+                own, *columns = zip(*rows)
+                ids = [part.column(i).take(pa.array(own)) for i in range(width)]
+                found = [pa.array(column, kind) for column, kind in zip(columns, kinds)]
+                yield pa.RecordBatch.from_arrays(ids + found, part.schema.names[:width] + names)
+
+
+def _rows(reading: Reading, kind: int, size: int, hashes: np.ndarray, at: np.ndarray) -> Iterator[tuple]:
+    owner = (reading.words if kind == _WORDS else reading.templates).owner
+    for text, key, place in zip(owner[at].tolist(), hashes.view(np.int64).tolist(), at.tolist()):
+        yield text, key, place, size, kind, [] if kind == _WORDS else reading.slots(place, size)
+
+
+def _question_windows(reading: Reading) -> Iterator[tuple]:
+    """Windows by which each question is found: of its template, or of its words if that is short."""
+    texts = int(max(reading.words.owner, default=-1)) + 1
+    words = np.bincount(reading.words.owner, minlength=texts)
+    templates = np.bincount(reading.templates.owner, minlength=texts)
+    whole = templates >= TEMPLATE_WORDS
+    template_sizes = np.where(whole, np.minimum(templates, MATCH_WORDS), 0)
+    word_sizes = np.where(whole | (words < SHORTEST_WORDS), 0, np.minimum(words, MATCH_WORDS))
+    for kind, size, hashes, at in reading.windows(set(word_sizes.tolist()), set(template_sizes.tolist())):
+        owner, sizes = (reading.words.owner, word_sizes) if kind == _WORDS else (reading.templates.owner, template_sizes)
+        own = sizes[owner[at]] == size
+        yield from _rows(reading, kind, size, hashes[own], at[own])
+
+
+def read_questions(benchmark: DataFrame) -> DataFrame:
+    """The windows of all questions: key, item_id, at, size, kind and slots, written to the shared folder.
+
+    Of windows that several questions share, with the same values equal to each other, one row stays, with
+    the smallest item_id. A phrase common to many questions so gives a document one row, not one for each.
+    """
+    items = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").cast("long").alias("item_id")).select("item_id", "text")
+    windows = items.mapInArrow(lambda batches: _in_parts(batches, _question_windows, 1), f"item_id long, {_WINDOW}")
+    pattern = F.transform("slots", lambda value: F.array_position("slots", value))
+    first = windows.groupBy("key", pattern.alias("pattern")).agg(F.min(F.struct("item_id", "at", "size", "kind", "slots")).alias("first"))
+    return freeze(first.select("key", "first.*"), benchmark.sparkSession, "benchmark-windows")
 
 
-class Questions:
-    """Benchmark questions, ready to be found in the words of documents.
+def _sieve(questions: DataFrame) -> bytes:
+    """One bit for each possible start of a key, set if a question has such a key: 2 MB at any size."""
+    slot = F.shiftrightunsigned("key", 64 - _SIEVE_BITS) + 1
+    parts = questions.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    sieve = bytearray(1 << (_SIEVE_BITS - 3))
+    for row in parts.collect():
+        sieve[(row.part - 1) * len(row.bits) : row.part * len(row.bits)] = row.bits
+    return bytes(sieve)
 
-    `common` are words that the benchmark also writes in lower case. Capitalised, they mostly begin a
-    sentence, so they need not stand for the same word throughout a match.
-    """
 
-    def __init__(self, ids: list[int], texts: list[str], common: list[str]) -> None:
-        self.ids = np.array(ids, dtype=np.int64)
-        self.words = TemplateReader().read(texts)
-        usual = np.array([_mark(_core(word).lower()) for word in common], dtype=np.uint64)
-        self.is_bound = self.words.is_open & ~((self.words.templates == _mark(NAME)) & np.isin(self.words.values, usual))
-        self.needed = np.minimum(np.diff(self.words.starts), MATCH_WORDS)
-        self.short = {size: self._of_length(size) for size in range(SHORTEST_WORDS, WINDOW_WORDS) if size in np.diff(self.words.starts)}
-        hashes, places = self.words.windows()
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.places = hashes[order], places[order].astype(np.int32)
-        # Most windows of documents are ruled out by the first bits of their hash.
-        bits = max(16, (8 * len(hashes)).bit_length())
-        self.shift = np.uint64(64 - bits)
-        self.may_be = np.zeros(1 << bits, dtype=bool)
-        self.may_be[hashes >> self.shift] = True
-
-    def _of_length(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the questions of `size` words, sorted, and their first words."""
-        hashes, at = self.words.whole_runs(size)
-        whole = np.isin(at, self.words.starts[:-1][np.diff(self.words.starts) == size])
-        order = np.argsort(hashes[whole], kind="stable")
-        return hashes[whole][order], at[whole][order]
-
-    def _short_copies(self, docs: Words) -> Iterator[tuple[int, int, int, bool]]:
-        for size, (asked, places) in self.short.items():
-            hashes, at = docs.whole_runs(size)
-            low, high = np.searchsorted(asked, hashes), np.searchsorted(asked, hashes, "right")
-            for here in np.flatnonzero(low < high):
-                found = docs.values[at[here] : at[here] + size]
-                for place in places[low[here] : high[here]]:
-                    if (found == self.words.values[place : place + size]).all():
-                        yield int(docs.owner[at[here]]), int(self.ids[self.words.owner[place]]), size, False
-
-    def copies(self, docs: Words) -> Iterator[tuple[int, int, int, bool]]:
-        """Text number, item_id, length and whether a value differs, of every match in `docs`."""
-        yield from self._short_copies(docs)
-        if not len(self.hashes):
-            return
-        hashes, at = docs.windows()
-        likely = np.flatnonzero(self.may_be[hashes >> self.shift])
-        likely = likely[np.argsort(at[likely], kind="stable")]
-        hashes, at = hashes[likely], at[likely]
-        low = np.searchsorted(self.hashes, hashes)
-        counts = np.searchsorted(self.hashes, hashes, "right") - low
-        at, low, counts = at[counts > 0], low[counts > 0], counts[counts > 0]
-        read_to: dict[tuple[int, int], int] = {}
-        slices = np.cumsum(counts) // _PAIRS_AT_ONCE
-        for number in np.unique(slices):
-            part = slices == number
-            first = np.repeat(low[part] - np.cumsum(counts[part]) + counts[part], counts[part])
-            places = self.places[first + np.arange(len(first))].astype(np.int64)
-            for here, place in self._long_enough(docs, np.repeat(at[part], counts[part]), places):
-                # All windows of one copy lie at the same distance in both texts.
-                line = (int(self.words.owner[place]), here - place)
-                if here >= read_to.get(line, 0):
-                    read_to[line], match = self._match(docs, here, place)
-                    if match:
-                        yield match
-
-    def _long_enough(self, docs: Words, here: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Those pairs of equal windows that lie in enough words in a row that are alike."""
-        own, asked = docs.owner[here], self.words.owner[places]
-        length = np.full(len(here), WINDOW_WORDS)
-        for step, edge in ((-1, -1), (1, WINDOW_WORDS)):
-            alike = np.ones(len(here), dtype=bool)
-            for n in range(MATCH_WORDS - WINDOW_WORDS):
-                i, k = here + edge + step * n, places + edge + step * n
-                alike &= (i >= docs.starts[own]) & (i < docs.starts[own + 1]) & (k >= self.words.starts[asked]) & (k < self.words.starts[asked + 1])
-                i, k = np.where(alike, i, 0), np.where(alike, k, 0)
-                alike &= (docs.templates[i] == self.words.templates[k]) | (docs.values[i] == self.words.values[k])
-                length += alike
-        enough = length >= self.needed[asked]
-        return zip(here[enough].tolist(), places[enough].tolist())
-
-    def _match(self, docs: Words, here: int, place: int) -> tuple[int, tuple[int, int, int, bool] | None]:
-        """Where the words stop being alike, and the match around two equal windows if its values correspond."""
-        own, asked = int(docs.owner[here]), int(self.words.owner[place])
-        before = min(here - docs.starts[own], place - self.words.starts[asked])
-        after = min(docs.starts[own + 1] - here, self.words.starts[asked + 1] - place)
-        mine, theirs = slice(here - before, here + after), slice(place - before, place + after)
-        found, value = docs.values[mine], self.words.values[theirs]
-        breaks = np.flatnonzero((docs.templates[mine] != self.words.templates[theirs]) & (found != value))
-        n = np.searchsorted(breaks, before)
-        start = int(breaks[n - 1]) + 1 if n else 0
-        end = int(breaks[n]) if n < len(breaks) else len(found)
-        bound = self.is_bound[theirs][start:end]
-        found, value = found[start:end], value[start:end]
-        pairs = set(zip(value[bound].tolist(), found[bound].tolist()))
-        stop = int(here - before) + end
-        if len({v for v, _ in pairs}) < len(pairs):
-            return stop, None
-        return stop, (own, int(self.ids[asked]), end - start, bool((found != value).any()))
-
-
-def _copies_of(questions: Questions):
+def _document_windows(questions: DataFrame) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that gives those windows of documents that may be a question's."""
+    sizes = questions.select((F.col("kind") == _WORDS).alias("of_words"), "size").distinct().collect()
+    word_sizes, template_sizes = {row.size for row in sizes if row.of_words}, {row.size for row in sizes if not row.of_words}
+    packed = _sieve(questions)
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = TemplateReader()
-        for batch in batches:
-            for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                part = batch.slice(start, _TEXTS_AT_ONCE)
-                found = list(questions.copies(reader.read(part.column(2).to_pylist())))
-                if found:
-                    own, items, lengths, reworded = zip(*found)
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column(0).take(pa.array(own)), part.column(1).take(pa.array(own)), pa.array(items, pa.int64()),
-                         pa.array(lengths, pa.int32()), pa.array(reworded, pa.bool_())],
-                        [field.split()[0] for field in _COPIES.split(", ")],
-                    )
+        may_be = np.unpackbits(np.frombuffer(packed, dtype=np.uint8), bitorder="little").view(bool)
+
+        def windows(reading: Reading) -> Iterator[tuple]:
+            for kind, size, hashes, at in reading.windows(word_sizes, template_sizes):
+                likely = may_be[hashes >> np.uint64(64 - _SIEVE_BITS)]
+                yield from _rows(reading, kind, size, hashes[likely], at[likely])
+
+        return _in_parts(batches, windows, 2)
 
     return find
 
@@ -279,28 +310,30 @@ def _copies_of(questions: Questions):
 def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a question of `benchmark` (item_id, text), one row for each such pair.
 
-    Returns doc_id, text_hash (of the document's text), item_id, matched_words (longest match) and
-    reworded (whether a number, unit or name differs). A match is MATCH_WORDS words in a row, or all
-    of a shorter question. Questions of fewer than WINDOW_WORDS words are found only as they are, those
-    of fewer than SHORTEST_WORDS not at all: they can't be told from ordinary text. A question is found with other values only where, of some WINDOW_WORDS
-    words in a row, at least half are not values; unchanged copies always are. Of questions with the same text, the smallest item_id is reported.
+    Returns doc_id, text_hash (of the document's text), item_id, matched_words (longest match, in template
+    words) and reworded (whether a number, unit or name differs). A match is MATCH_WORDS template words in
+    a row, or all of a shorter question. Questions whose template has fewer than TEMPLATE_WORDS words are
+    found only as they are, those of fewer than SHORTEST_WORDS words not at all: they can't be told from
+    ordinary text. Other values are recognised only where PLAIN_WORDS words of a match are no values;
+    unchanged copies always are. A passage that several questions share counts for the smallest item_id.
     Null texts match nothing. Repeated rows of `docs` give one row.
     """
-    spark = docs.sparkSession
-    items = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").cast("long").alias("item_id"))
-    words = items.select(F.explode(F.split("text", r"\s+")).alias("word"))
-    common = [row.word for row in words.where(F.col("word").rlike(r"^\P{L}*\p{Ll}")).distinct().collect()]
-
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    passes = max(1, -(-words.count() // WORDS_AT_ONCE))
-    found = spark.createDataFrame([], _COPIES)
-    for number in range(passes):
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).collect()
-        if part:
-            questions = Questions([row.item_id for row in part], [row.text for row in part], common)
-            found = found.union(texts.mapInArrow(_copies_of(questions), _COPIES))
-    return found.groupBy("doc_id", "text_hash", "item_id").agg(
-        F.max("matched_words").alias("matched_words"), F.min("reworded").alias("reworded")
+    questions = read_questions(benchmark)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+    found = texts.mapInArrow(_document_windows(questions), f"doc_id long, text_hash long, {_WINDOW}")
+    found = found.select("doc_id", "text_hash", "key", F.col("at").alias("found_at"), F.col("slots").alias("found"))
+    values = F.when(F.col("kind") == _TEMPLATE, F.col("found")).otherwise(F.col("slots"))
+    pairs = F.zip_with("slots", values, lambda asked, value: F.struct(asked.alias("asked"), value.alias("found")))
+    # All windows of one copy lie at the same distance in both texts.
+    copy = ["doc_id", "text_hash", "item_id", (F.col("found_at") - F.col("at")).alias("distance")]
+    copies = found.join(questions, "key").groupBy(*copy).agg(
+        (F.max(F.col("at") + F.col("size")) - F.min("at")).alias("matched_words"),
+        F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
+    )
+    agrees = F.size("pairs") == F.size(F.array_distinct("pairs.asked"))
+    return copies.where(agrees).groupBy("doc_id", "text_hash", "item_id").agg(
+        F.max("matched_words").alias("matched_words"),
+        F.min(F.exists("pairs", lambda pair: pair["asked"] != pair["found"])).alias("reworded"),
     )
 
 
