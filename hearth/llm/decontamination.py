@@ -153,10 +153,19 @@ class Reading:
             usable = (values > 0) & (values <= size - PLAIN_WORDS)
             yield _TEMPLATE, size, ~hashes[usable], at[usable]
 
-    def slots(self, at: int, size: int) -> list[int]:
-        """What fills the placeholders of a window of template words."""
-        window = slice(at, at + size)
-        return self.values[window][self.is_open[window]].view(np.int64).tolist()
+    def slots(self, at: int, size: int) -> tuple[list[int], list[bool]]:
+        """What fills the placeholders of a window of template words, and which of them begin or end the text.
+
+        Around a copied question, its first or last name can run on with a capitalised word beside it.
+        """
+        end, owner = at + size, self.templates.owner
+        values = self.values[at:end][self.is_open[at:end]].view(np.int64).tolist()
+        loose = [False] * len(values)
+        if self.is_open[at] and (at == 0 or owner[at - 1] != owner[at]):
+            loose[0] = True
+        if self.is_open[end - 1] and (end == len(owner) or owner[end - 1] != owner[end]):
+            loose[-1] = True
+        return values, loose
 
 
 class TemplateReader:
@@ -205,7 +214,7 @@ class TemplateReader:
         joined = follows & ~np.append(False, self.ends[codes[:-1]])[: len(codes)]
         name, after_number = sorts == _CAPITAL, (before == _NUMBER) | (before == _NUMBER_WORD)
         number = (sorts == _NUMBER) | (sorts == _NUMBER_WORD)
-        unit = (sorts == _UNIT_WORD) & follows & after_number
+        unit = (sorts == _UNIT_WORD) & joined & after_number
         is_open = number | unit | name
         continues = joined & ((name & (before == _CAPITAL)) | ((sorts == _NUMBER_WORD) & after_number))
 
@@ -226,13 +235,13 @@ class TemplateReader:
         return Reading(Sequence(marks, owner), Sequence(templates, np.repeat(owner[first], size)), values, is_open)
 
 
-_WINDOW = "key long, at int, size int, kind int, slots array<long>"
+_WINDOW = "key long, at int, size int, kind int, slots array<long>, loose array<boolean>"
 
 
 def _in_parts(batches: Iterator[pa.RecordBatch], windows: Callable[[Reading], Iterator[tuple]], width: int) -> Iterator[pa.RecordBatch]:
     """Rows of `windows`, beside the first `width` columns of their text's row. The next column holds the texts."""
     reader = TemplateReader()
-    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int64())]
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.bool_())]
     names = [field.split()[0] for field in _WINDOW.split(", ")]
     for batch in batches:
         for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
@@ -248,7 +257,7 @@ def _in_parts(batches: Iterator[pa.RecordBatch], windows: Callable[[Reading], It
 def _rows(reading: Reading, kind: int, size: int, hashes: np.ndarray, at: np.ndarray) -> Iterator[tuple]:
     owner = (reading.words if kind == _WORDS else reading.templates).owner
     for text, key, place in zip(owner[at].tolist(), hashes.view(np.int64).tolist(), at.tolist()):
-        yield text, key, place, size, kind, [] if kind == _WORDS else reading.slots(place, size)
+        yield text, key, place, size, kind, *(([], []) if kind == _WORDS else reading.slots(place, size))
 
 
 def _question_windows(reading: Reading) -> Iterator[tuple]:
@@ -266,7 +275,7 @@ def _question_windows(reading: Reading) -> Iterator[tuple]:
 
 
 def read_questions(benchmark: DataFrame) -> DataFrame:
-    """The windows of all questions: key, item_id, at, size, kind and slots, written to the shared folder.
+    """The windows of all questions: key, item_id, at, size, kind, slots and loose, written to the shared folder.
 
     Of windows that several questions share, with the same values equal to each other, one row stays, with
     the smallest item_id. A phrase common to many questions so gives a document one row, not one for each.
@@ -274,8 +283,8 @@ def read_questions(benchmark: DataFrame) -> DataFrame:
     items = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").cast("long").alias("item_id")).select("item_id", "text")
     windows = items.mapInArrow(lambda batches: _in_parts(batches, _question_windows, 1), f"item_id long, {_WINDOW}")
     pattern = F.transform("slots", lambda value: F.array_position("slots", value))
-    first = windows.groupBy("key", pattern.alias("pattern")).agg(F.min(F.struct("item_id", "at", "size", "kind", "slots")).alias("first"))
-    return freeze(first.select("key", "first.*"), benchmark.sparkSession, "benchmark-windows")
+    first = windows.groupBy("key", "loose", pattern.alias("pattern")).agg(F.min(F.struct("item_id", "at", "size", "kind", "slots")).alias("first"))
+    return freeze(first.select("key", "loose", "first.*"), benchmark.sparkSession, "benchmark-windows")
 
 
 def _sieve(questions: DataFrame) -> bytes:
@@ -323,14 +332,15 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = texts.mapInArrow(_document_windows(questions), f"doc_id long, text_hash long, {_WINDOW}")
     found = found.select("doc_id", "text_hash", "key", F.col("at").alias("found_at"), F.col("slots").alias("found"))
     values = F.when(F.col("kind") == _TEMPLATE, F.col("found")).otherwise(F.col("slots"))
-    pairs = F.zip_with("slots", values, lambda asked, value: F.struct(asked.alias("asked"), value.alias("found")))
+    pairs = F.arrays_zip(F.col("slots").alias("asked"), values.alias("found"), F.col("loose").alias("loose"))
     # All windows of one copy lie at the same distance in both texts.
     copy = ["doc_id", "text_hash", "item_id", (F.col("found_at") - F.col("at")).alias("distance")]
     copies = found.join(questions, "key").groupBy(*copy).agg(
         (F.max(F.col("at") + F.col("size")) - F.min("at")).alias("matched_words"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
     )
-    agrees = F.size("pairs") == F.size(F.array_distinct("pairs.asked"))
+    bound = F.filter("pairs", lambda pair: ~pair["loose"])
+    agrees = F.size(bound) == F.size(F.array_distinct(F.transform(bound, lambda pair: pair["asked"])))
     return copies.where(agrees).groupBy("doc_id", "text_hash", "item_id").agg(
         F.max("matched_words").alias("matched_words"),
         F.min(F.exists("pairs", lambda pair: pair["asked"] != pair["found"])).alias("reworded"),
