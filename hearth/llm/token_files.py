@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from hearth.llm.shared_files import create, open_random_access
-from hearth.plans.workspace import freeze, run_folder
+from hearth.llm.shared_files import create, new_folder, open_random_access
+from hearth.plans.workspace import freeze
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 64
@@ -243,7 +243,7 @@ def write_token_files(
     if by_id:
         key = F.asc_nulls_last("doc_id")
         ordered = ordered.repartitionByRange(key).sortWithinPartitions(key)
-    folder = run_folder(spark, "token-files")
+    folder = new_folder(spark, "token-files")
     return freeze(ordered.mapInArrow(_writer(folder, tokenizer_file, sequence_length, end_id), _INDEX), spark, "token-index")
 
 

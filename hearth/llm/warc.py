@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.llm.shared_files import create, open_random_access
-from hearth.plans.workspace import freeze, run_folder
+from hearth.llm.shared_files import create, new_folder, open_random_access
+from hearth.plans.workspace import freeze
 
 RECORDS = "archive/pages.warc.gz"
 INDEX = "indexes/pages.idx"
@@ -131,10 +131,12 @@ def write_archives(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES)
         .groupBy("same").agg(F.min("page_id").alias("held_by"), F.count(F.lit(1)).alias("n"))
         .where("n > 1").drop("n")
     )
+    # Written first: Spark then knows its size, and can split a page with very many copies over tasks.
+    held = freeze(held, pages.sparkSession, "copied-pages")
     revisits = F.when(F.col("page_id") > F.col("held_by"), F.col("held_by"))
     rows = records.join(held, "same", "left").select("page_id", "url", "html", revisits.alias("refers_to"))
     spark = pages.sparkSession
-    return freeze(rows.mapInArrow(_package_writer(run_folder(spark, "web-archives")), "archive string, records long"), spark, "archive-list")
+    return freeze(rows.mapInArrow(_package_writer(new_folder(spark, "web-archives")), "archive string, records long"), spark, "archive-list")
 
 
 def stored_members(source: pa.NativeFile) -> dict[str, tuple[int, int]]:
