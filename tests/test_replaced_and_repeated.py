@@ -103,3 +103,14 @@ def test_published_rows_are_not_shuffled(spark, small):
             ancestors.append(line)
             level = depth(line)
     assert ancestors and not any("Exchange" in line for line in ancestors), plan
+
+
+def test_files_and_catalog_changes_do_not_grow_with_the_batches(spark, monkeypatch):
+    row = (40, "M", "ASY", 120, 200, "0", "Normal", 150, "N", 1.0, "Flat", "1")
+    rows = lambda label: spark.createDataFrame([(f"b{n}", label, *row) for n in range(300)], PUBLISHED_SCHEMA)
+    table = VersionedTable.create(spark, rows("old"))
+    before, statements, run = table.read(), [], type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda session, *args, **kw: statements.append(args) or run(session, *args, **kw))
+    table.replace_batches(rows("new"), "second")
+    assert len(statements) == 1 and len(table.read().inputFiles()) < 30
+    assert {r.run_label for r in before.collect()} == {"old"} and {r.run_label for r in table.read().collect()} == {"new"}
