@@ -1,7 +1,7 @@
 """Text quality learned from preference pairs, in the manner of Bradley and Terry.
 
 A document's score is linear in a few measures of its text. The weights are those for which, over
-many pairs of a good and a bad labelled document, the good one most likely scores higher: logistic
+all pairs of a good and a bad labelled document, the good one most likely scores higher: logistic
 loss on the difference of their measures. A quantile of the scores then separates the two kinds.
 """
 
@@ -13,14 +13,19 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# At most so many labelled rows are learned from, drawn by a hash of their id.
-MAX_LABELLED = 20_000
-PAIRS = 100_000
+from hearth.plans.workspace import freeze
+
 RIDGE = 1e-3
 NEWTON_STEPS = 25
+PRECISION = 5e-3
+# Strengths are told apart in steps of a sixteenth, up to 32 on either side of the mean.
+LEVELS_A_UNIT = 16
+LEVELS = 32 * LEVELS_A_UNIT
 
 _BYTES = np.arange(256)
 _UPPER = (_BYTES >= 65) & (_BYTES <= 90)
@@ -51,6 +56,10 @@ def measures(text: str | None) -> np.ndarray:
     return np.concatenate([shares, np.sqrt(shares), [np.log1p(n), min(visible / max(1, n), 50) / 10, n == 0]])
 
 
+# Columns that hold the measures of a text.
+MEASURES = [f"measure_{i}" for i in range(len(measures("")))]
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Weights of the measures, and the score that separates good from bad."""
@@ -76,55 +85,90 @@ class QualityModel:
         return score(F.col("text"))
 
 
-def fit_pairs(good: np.ndarray, bad: np.ndarray, seed: int = 42) -> QualityModel:
-    """Fit the weights on random pairs of a good and a bad row of measures.
+def _by_strength(rows: DataFrame, centre: np.ndarray, spread: np.ndarray, weights: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Per label, the rows of near equal strength together: how many they are, and the mean of their scaled measures."""
+    scaled = [(F.col(name) - float(c)) / float(s) for name, c, s in zip(MEASURES, centre, spread)]
+    strength = sum((value * float(w) for value, w in zip(scaled, weights)), F.lit(0.0))
+    level = F.greatest(F.lit(-LEVELS), F.least(F.lit(LEVELS), F.floor(strength * LEVELS_A_UNIT)))
+    found = rows.groupBy("label", level.alias("level")).agg(F.count(F.lit(1)).alias("n"), *[F.avg(v).alias(m) for v, m in zip(scaled, MEASURES)])
+    table = found.orderBy("label", "level").toPandas()
+    return {label: (of["n"].to_numpy(float), of[MEASURES].to_numpy(float)) for label, of in table.groupby("label")}
 
-    Without rows of both kinds there is nothing to prefer: every score is then 0.5.
+
+def _value_at(values: DataFrame, rank: int, total: int) -> float:
+    """A value of column `strength` between those of rank `rank` and `rank` + 1 (from 1), found by counting in ever finer steps."""
+    low, high = values.agg(F.min("strength"), F.max("strength")).first()
+    below = 0
+    for _ in range(4):
+        width = (high - low) / 1000
+        if width <= 1e-12:
+            break
+        inside = values.where(F.col("strength").between(low, high))
+        counts = sorted(inside.groupBy(F.least(F.lit(999), F.floor((F.col("strength") - low) / width)).alias("step")).count().collect())
+        for step, n in counts:
+            if below + n >= rank:
+                break
+            below += n
+        low, high = low + step * width, low + (step + 1) * width
+        if below + n == rank:
+            ends = values.agg(F.max(F.when(F.col("strength") < high, F.col("strength"))), F.min(F.when(F.col("strength") >= high, F.col("strength")))).first()
+            return ends[0] + (1 - rank / total) * (ends[1] - ends[0]) if None not in ends else high
+    return low
+
+
+def fit_pairs(rows: DataFrame) -> QualityModel:
+    """Fit the weights on all pairs of a good and a bad row of `rows` (label and the columns `MEASURES`).
+
+    How likely one row of a pair wins depends on the two strengths alone. Rows of near equal strength
+    are therefore summed up by Spark before they are paired, so that every row meets every row of the
+    other kind at a cost that grows with the rows. Without rows of both kinds there is nothing to
+    prefer: every score is then 0.5.
     """
-    both = np.concatenate([good, bad])
-    if not len(good) or not len(bad):
-        width = both.shape[1]
+    width = len(MEASURES)
+    sizes = dict(rows.groupBy("label").count().collect())
+    if len(sizes) < 2:
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
-    centre, spread = both.mean(axis=0), both.std(axis=0) + 1e-6
-    rng = np.random.default_rng(seed)
-    better, worse = rng.integers(len(good), size=PAIRS), rng.integers(len(bad), size=PAIRS)
-    gap = (good[better] - bad[worse]) / spread
-    weights = np.zeros(gap.shape[1])
+    total = sum(sizes.values())
+    first = rows.agg(*[F.avg(m) for m in MEASURES], *[F.stddev_pop(m) for m in MEASURES]).first()
+    centre, spread = np.array(first[:width]), np.array(first[width:]) + 1e-6
+    vectors = VectorAssembler(inputCols=MEASURES, outputCol="found").transform(rows)
+    related = np.nan_to_num(Correlation.corr(vectors, "found").first()[0].toArray())
+    weights = np.zeros(width)
     for _ in range(NEWTON_STEPS):
-        wins = 1 / (1 + np.exp(-np.clip(gap @ weights, -30, 30)))
-        slope = gap.T @ (1 - wins) / PAIRS - RIDGE * weights
-        curve = (gap * (wins * (1 - wins))[:, None]).T @ gap / PAIRS + RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curve, slope)
+        levels = _by_strength(rows, centre, spread, weights)
+        (n_good, good), (n_bad, bad) = levels[1], levels[0]
+        pairs = np.outer(n_good / n_good.sum(), n_bad / n_bad.sum())
+        wins = 1 / (1 + np.exp(-np.clip(np.subtract.outer(good @ weights, bad @ weights), -30, 30)))
+        lost, doubt = pairs * (1 - wins), pairs * wins * (1 - wins)
+        slope = lost.sum(axis=1) @ good - lost.sum(axis=0) @ bad - RIDGE * weights
+        crossed = good.T @ doubt @ bad
+        between = (good.T * doubt.sum(axis=1)) @ good + (bad.T * doubt.sum(axis=0)) @ bad - crossed - crossed.T
+        # How much rows of one level differ among themselves: what the levels' means leave of the whole.
+        within = related - ((good.T * n_good) @ good + (bad.T * n_bad) @ bad) / total
+        step = np.linalg.solve(between + 2 * doubt.sum() * within + RIDGE * np.eye(width), slope)
         weights = weights + step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < PRECISION:
             break
-    strengths = (both - centre) / spread @ weights
-    return QualityModel(centre, spread, weights, float(np.quantile(strengths, len(bad) / len(both))))
+    strength = sum(((F.col(m) - float(c)) / float(s) * float(w) for m, c, s, w in zip(MEASURES, centre, spread, weights)), F.lit(0.0))
+    return QualityModel(centre, spread, weights, float(_value_at(rows.select(strength.alias("strength")), sizes[0], total)))
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> QualityModel:
-    """Learn from `labels` (doc_id, quality 1 or 0) and the texts they name.
+def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from all `labels` (doc_id, quality 1 or 0) and the texts they name.
 
-    Up to `max_labelled` labels are drawn by a hash of their id; labels without an id, a value of 0
-    or 1 or a document are passed over. The measures are taken by Spark tasks; only they, a few
-    numbers for each drawn row, come to the driver.
+    Labels without an id, a value of 0 or 1 or a document are passed over. The measures are taken and
+    summed up by Spark tasks; only sums come to the driver.
     """
-    drawn = (
-        labels.where("doc_id is not null and quality in (0, 1)")
-        .select(F.col("doc_id").alias("labelled_id"), F.col("quality").alias("label"))
-        .orderBy(F.xxhash64("labelled_id"), "labelled_id", "label")
-        .limit(max_labelled)
-    )
-    texts = docs.select(F.col("doc_id").alias("labelled_id"), "text").join(F.broadcast(drawn), "labelled_id")
+    known = labels.where("doc_id is not null and quality in (0, 1)").select(F.col("doc_id").alias("labelled_id"), F.col("quality").cast("int").alias("label"))
 
     @F.pandas_udf("array<double>")
     def measured(text: pd.Series) -> pd.Series:
         return pd.Series([measures(t) for t in text])
 
-    found = texts.select("label", measured("text").alias("found")).toPandas()
-    rows = np.array(found["found"].tolist(), dtype=float).reshape(len(found), len(measures("")))
-    good = found["label"].to_numpy() == 1
-    return fit_pairs(rows[good], rows[~good])
+    # Measured before the join, so that a few numbers are shuffled for each text, and labels of any number fit.
+    found = docs.select(F.col("doc_id").alias("labelled_id"), measured("text").alias("found")).join(known.hint("merge"), "labelled_id")
+    rows = found.select("label", *[F.get("found", F.lit(i)).alias(m) for i, m in enumerate(MEASURES)])
+    return fit_pairs(freeze(rows, docs.sparkSession, "measured-texts"))
 
 
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:

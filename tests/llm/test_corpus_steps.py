@@ -37,6 +37,21 @@ def test_quality_separates_and_keeps_columns(spark):
     assert {r.score for r in quality.score_documents(table, unlearned).collect()} == {0.5}
 
 
+def test_quality_learns_from_every_label_and_pair(spark):
+    texts = [f"plain words {'A' * (i % 7)} {i % 5}." if i % 3 else f"BUY {'!' * (i % 4)} now {i % 9}" for i in range(21_000)]
+    labels = spark.range(len(texts)).selectExpr("id as doc_id", "int(id % 3 > 0) as quality")
+    model = quality.learn_quality(docs(spark, list(enumerate(texts))), labels)
+    found = np.array([quality.measures(t) for t in texts])
+    assert np.allclose(model.centre, found.mean(axis=0), atol=1e-9)
+    # At the best weights, the slope over all pairs is zero; equal rows are paired once, with their number.
+    kinds, counts = np.unique(np.column_stack([found, np.arange(len(texts)) % 3 > 0]), axis=0, return_counts=True)
+    scaled, good = (kinds[:, :-1] - model.centre) / model.spread, kinds[:, -1] == 1
+    gaps = (scaled[good][:, None] - scaled[~good][None]).reshape(-1, scaled.shape[1])
+    share = np.outer(counts[good] / counts[good].sum(), counts[~good] / counts[~good].sum()).ravel()
+    slope = (share / (1 + np.exp(gaps @ model.weights))) @ gaps - quality.RIDGE * model.weights
+    assert np.abs(slope).max() < 1e-3
+
+
 def test_reworded_questions_are_found(spark):
     changed = QUESTION.replace("Berlin", "Madrid").replace("45", "90").replace("300", "120")
     unlike = QUESTION.replace("Berlin with", "Madrid with")  # Berlin stands for two names
