@@ -88,3 +88,16 @@ def test_sink_refuses_to_overwrite(spark, small):
     except Exception:
         raised = True
     assert raised and spark.read.parquet(target).count() == 3
+
+
+def test_only_held_batches_without_new_rows_are_emptied_one_by_one(spark, small, monkeypatch):
+    box = Inbox(spark, small)
+    published = box.tables.published_rows
+    held = published.first().batch_id
+    store = publish.Store.seeded(spark, published, box.ledger)
+    said, run = [], type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: said.append(text) or run(self, text, *a, **k))
+    batches = spark.createDataFrame([(held,), ("unknown_1",), ("unknown_2",)], "batch_id string")
+    publish.replace_batches(spark, store, box.cleaned(box.pending()).limit(0), batches, publish.DEFAULT_RUN)
+    assert sum(text.startswith("INSERT OVERWRITE") for text in said) == 1
+    assert store.published().count() == published.where(F.col("batch_id") != held).count()
