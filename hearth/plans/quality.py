@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions import rules
-from hearth.functions.parsing import flag_number, split_fields, typed_from_text
+from hearth.functions.parsing import field_texts, flag_number, typed_from_text
 from hearth.operators import clean, quality
 from hearth.operators.ordinal import positions
 from hearth.plans.cleaning import Inbox
@@ -84,7 +84,7 @@ def header_rebind_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = ["path", "line_no", "line", "names"]
     passes = F.coalesce(rules.is_clean(), F.lit(False))
     by_position = inbox.parse_typed(lines, keys).select(*keys, passes.alias("kept_by_position"))
-    fields = split_fields(F.col("line"))
+    fields = field_texts(F.col("line"))
     bound = [F.get(F.col("_split"), F.array_position("names", F.lit(name)).cast("int") - 1) for name in DATA_COLUMNS]
     keys = ["path", "line_no", "kept_by_position"]
     split = by_position.select(*keys, "names", fields.alias("_split")).select(*keys, F.array(*bound).alias("_fields"))

@@ -108,3 +108,14 @@ def test_missing_counts_nan(spark):
     df = spark.createDataFrame([(1.0,), (float("nan"),), (None,)], "Oldpeak double")
     assert df.where(rules.has_missing(["Oldpeak"])).count() == 2
     assert df.select(F.lit(1)).count() == 3
+
+
+def test_quotes_are_only_looked_for_in_lines_that_hold_one(spark):
+    plain, quoted = GOOD, '"54","M","A ""SY""",130,"",0,Normal,150,N,1.5,Flat'
+    lines = spark.createDataFrame([(1, plain), (2, quoted)], "line_no int, line string")
+    rows = inbox.parse_text(lines, ("line_no",))
+    values = {r.line_no: list(r)[1:] for r in rows.collect()}
+    assert values[1] == plain.split(",")
+    assert values[2] == ["54", "M", 'A "SY"', "130", None, "0", "Normal", "150", "N", "1.5", "Flat", None]
+    # One search for enclosing quotes, not one for each of the twelve columns.
+    assert rows._jdf.queryExecution().optimizedPlan().toString().lower().count("startswith(") == 1
