@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hearth.plans.workspace import create_new, exists, list_files, read_small, run_folder
 from hearth.schema import PUBLISHED_COLUMNS, PUBLISHED_SCHEMA
-from hearth.sinks.parquet import overwrite_partitions, read_published
+from hearth.sinks.parquet import overwrite_partitions, read_partitioned, read_published
 from hearth.sources.tables import Tables
 
 FILE_BYTES = 128 * 1024 * 1024
@@ -31,7 +31,7 @@ def _fingerprint(rows: DataFrame) -> tuple:
 
 def data_files(spark: SparkSession, folder: str) -> tuple[int, int]:
     """Number and total size of the files of a Parquet folder that hold rows."""
-    files = spark.read.schema(PUBLISHED_SCHEMA).parquet(folder).groupBy("_metadata.file_path").agg(F.first("_metadata.file_size").alias("size"))
+    files = read_partitioned(spark, PUBLISHED_SCHEMA, folder).groupBy("_metadata.file_path").agg(F.first("_metadata.file_size").alias("size"))
     return tuple(files.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first())
 
 
