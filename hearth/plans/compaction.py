@@ -1,7 +1,7 @@
 """A published table that gains small files with every run, and is rewritten into few large ones.
 
 Runs publish into a folder partitioned by batch_id. A rewrite gathers many batches into each file, with
-batch_id as a column, and sorts by it, so that a query for one batch still skips most of the data.
+batch_id as a column, and sorts them by it in parts, so that a query for one batch still skips most of the data.
 Numbered notes in the table's folder say which folders make up the table. Adding a note is the one step
 that changes what readers see.
 """
@@ -14,12 +14,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.plans.workspace import create_new, exists, list_files, read_small, run_folder
+from hearth.plans.workspace import create_new, exists, freeze, list_files, read_small, run_folder
 from hearth.schema import PUBLISHED_COLUMNS, PUBLISHED_SCHEMA
 from hearth.sinks.parquet import overwrite_partitions, read_partitioned, read_published
 from hearth.sources.tables import Tables
 
 FILE_BYTES = 128 * 1024 * 1024
+_PARTS_PER_FILE = 16
 
 
 def _fingerprint(rows: DataFrame) -> tuple:
@@ -104,10 +105,17 @@ class CompactedTable:
         return folder
 
     def _write(self, rows: DataFrame, size: int, file_bytes: int) -> str:
+        """Write `rows` into files of about `file_bytes`, each made up of sorted parts.
+
+        Packed rows take many times their room in memory, so no task sorts a whole file: the parts are
+        sorted and written by tasks of their own, then only joined.
+        """
         folder = f"{self.root}/rewritten-{uuid.uuid4().hex[:12]}"
-        # The hash splits a batch that is larger than a file.
+        files = max(1, -(-size // file_bytes))
+        # The hash splits a batch that is larger than a part.
         order = ["batch_id", F.xxhash64(*PUBLISHED_COLUMNS)]
-        rows.repartitionByRange(max(1, -(-size // file_bytes)), *order).sortWithinPartitions("batch_id").write.parquet(folder)
+        parts = rows.repartitionByRange(files * _PARTS_PER_FILE, *order).sortWithinPartitions("batch_id")
+        freeze(parts, self.spark, "sorted-parts").coalesce(files).write.parquet(folder)
         return folder
 
 

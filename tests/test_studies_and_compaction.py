@@ -154,3 +154,13 @@ def test_an_empty_table_stays_readable(spark):
     assert table.read().columns == PUBLISHED_COLUMNS and names(table) == []
     table.publish(batch(spark, "new"))
     assert names(table) == ["new"]
+
+
+def test_no_task_sorts_a_whole_file(spark, monkeypatch):
+    parts, write = [], compaction.freeze
+    monkeypatch.setattr(compaction, "freeze", lambda *args: parts.append(write(*args)) or parts[-1])
+    root = run_folder(spark, "compacted")
+    overwrite_partitions(batch(spark, *map(str, range(200))), f"{root}/first")
+    table = CompactedTable.over(spark, f"{root}/first", root)
+    assert compaction.data_files(spark, table.compact())[0] == 1
+    assert len(parts[0].inputFiles()) > 8 and table.read().count() == 200
